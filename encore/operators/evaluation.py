@@ -56,28 +56,17 @@ def auc_from_counts(counts: DataFrame, groups: list[str], score: str) -> DataFra
     """Exact AUC per group from per-score counts; ties count one half.
 
     ``sum(pos * (negatives below + neg / 2)) / (positives * negatives)``, null
-    when a class is empty.  The negatives below each score are a running sum
-    in (group, score) order, minus the negatives of earlier groups.
+    when a class is empty.  The negatives below each score are an exact
+    integer running sum in score order within the group.
     """
-    keyed = counts
-    if not groups:
-        keyed = counts.withColumn("_g", F.lit(0))
-        groups = ["_g"]
-    running = with_prefix_sums(keyed, [*groups, score], {"_neg_before": "neg"})
-    per_group = keyed.groupBy(*groups).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    # Negatives of all earlier groups, one row per group.
-    earlier = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
-    per_group = per_group.withColumn("_neg_groups", F.coalesce(F.sum("negatives").over(earlier), F.lit(0)))
-    joined = running.join(checked_broadcast(per_group), groups)
-    below = F.col("_neg_before") - F.col("_neg_groups")
-    area = joined.groupBy(*groups).agg(
-        F.first("positives").alias("positives"), F.first("negatives").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * (below + F.col("neg") / 2.0)).alias("_area"))
+    running = with_prefix_sums(counts, [score], {"_below": "neg"}, partition_by=groups)
+    area = running.groupBy(*groups).agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
+        F.sum(F.col("pos").cast("double") * (F.col("_below") + F.col("neg") / 2.0)).alias("_area"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_area") / (F.col("positives").cast("double") * F.col("negatives")))
-    out = area.select(*groups, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
-                      auc.alias("auc"))
-    return out.drop("_g")
+    return area.select(*groups, "positives", "negatives", auc.alias("auc"))
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",

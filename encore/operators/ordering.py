@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.common import checked_broadcast
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -19,26 +21,33 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def with_prefix_sums(df: DataFrame, order: list[str], values: dict[str, str],
-                     partitions: int | None = None) -> DataFrame:
-    """Add, for each ``out: value`` pair, the sum of ``value`` over all rows strictly before.
+                     partitions: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Add, for each ``out: value`` pair, the sum of ``value`` over the rows strictly before.
 
-    ``order`` must be unique per row.  Nulls in ``value`` count as 0.
+    Rows are ordered by ``partition_by`` then ``order`` (unique per row); with
+    ``partition_by`` the sums restart for every group.  Nulls count as 0.
     """
+    groups = list(partition_by or [])
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_tot_{o}") for o, v in values.items()])
-    # One row per partition: the offsets table is bounded by the partition count.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}")
-                                      for o in values])
-    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
+    keys = ["_pid", *groups]
+    totals = ranged.groupBy(*keys).agg(*[F.sum(v).alias(f"_tot_{o}") for o, v in values.items()])
+    # At most one row per range partition and group that meet: bounded by the partition count
+    # plus the group count, since each range partition holds a contiguous run of groups.
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}")
+                                     for o in values])
+    local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.select("*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_loc_{o}")
                                       for o, v in values.items()])
-    joined = with_local.join(F.broadcast(offsets), "_pid")
+    # Without groups the offsets hold one row per range partition; with groups their size is checked.
+    offsets = checked_broadcast(offsets) if groups else F.broadcast(offsets)
+    joined = with_local.join(offsets, keys)
     return joined.select(*df.columns, *[(F.col(f"_off_{o}") + F.col(f"_loc_{o}")).alias(o) for o in values])
 
 
 def with_row_index(df: DataFrame, order: list[str], out: str = "row_index",
-                   partitions: int | None = None) -> DataFrame:
-    """0-based position of each row in the order given by the (unique) ``order`` columns."""
-    return with_prefix_sums(df.withColumn("_one", F.lit(1)), order, {out: "_one"}, partitions).drop("_one")
+                   partitions: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """0-based position of each row in the (unique) ``order``, restarting per ``partition_by`` group."""
+    return with_prefix_sums(df.withColumn("_one", F.lit(1)), order, {out: "_one"}, partitions,
+                            partition_by).drop("_one")

@@ -38,9 +38,7 @@ def test_auc_equals_pair_counting(spark, pairs):
         df = df.limit(0)
     row = roc_auc(df).first()
     expected = brute_auc(pairs)
-    if not pairs:
-        assert row is None
-    elif expected is None:
+    if expected is None:
         assert row.auc is None
     else:
         assert row.auc == pytest.approx(expected, abs=1e-12)
