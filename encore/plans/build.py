@@ -1,4 +1,10 @@
-"""Shared intermediate results of the feature jobs, built lazily from one tables folder."""
+"""Shared intermediate results of the feature jobs, built lazily from one tables folder.
+
+The purchase profile feeds the train matrix, the test matrix and the category
+codes.  It is written once to the shared work folder and read back, so the
+fact tables are aggregated once per build rather than once per consumer, and
+later stages restart from the written table if an executor is lost.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning, features, performers, profile, purchases
+from encore.session import new_work_path
 from encore.tables import Tables
 
 
@@ -25,6 +32,12 @@ class FeatureBuild:
         self.linear_taste = linear_taste
         self.recode_categories = recode_categories
 
+    def _written(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written below the shared work folder and read back, which cuts its lineage."""
+        path = new_work_path(self.spark, label)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     # cleaned tables
     @cached_property
     def clean_accounts(self) -> DataFrame:
@@ -88,8 +101,9 @@ class FeatureBuild:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return profile.account_profile(self.subscriptions, self.ticket_rows, self.key_taste,
-                                       self.centroids, linear=self.linear_taste, fills=self.fills)
+        return self._written(profile.account_profile(self.subscriptions, self.ticket_rows, self.key_taste,
+                                                     self.centroids, linear=self.linear_taste, fills=self.fills),
+                             "profile")
 
     # feature matrices
     @cached_property
@@ -111,7 +125,7 @@ class FeatureBuild:
     @cached_property
     def category_codes(self) -> DataFrame:
         fitted_on = features.profile_features(self.train_spine, self.profile)
-        return features.fit_category_codes(fitted_on)
+        return self._written(features.fit_category_codes(fitted_on), "category-codes")
 
     @cached_property
     def train_matrix(self) -> DataFrame:
