@@ -76,6 +76,18 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
     return auc_from_counts(score_counts(scored, groups, score, label), groups, score)
 
 
+def feature_screen(matrix: DataFrame, columns: list[str], label: str = "label") -> DataFrame:
+    """Exact AUC of each column taken alone as a score against ``label``, one row per column.
+
+    The matrix is unpivoted to (feature, score, label) rows and all columns are
+    ranked in one grouped pass, so the work is spread over range partitions of
+    (feature, score) rather than run once per column.
+    """
+    long = matrix.select(label, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [label], columns, "feature", "score")
+    return roc_auc(long, "score", label, groups=["feature"])
+
+
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label",
                    bins: int = 1000, relative_error: float = 1e-4) -> DataFrame:
     """Approximate AUC from at most ``bins`` bins of consecutive scores, each treated as one tie.

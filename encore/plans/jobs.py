@@ -306,6 +306,17 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.roc_auc_binned(scores, "score", "label", bins=1000)
 
 
+def feature_auc_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact AUC of each of the 20 matrix features alone against the renewal label.
+
+    A learner-free screen of the train matrix: a feature near 0.5 carries no
+    ranking signal on its own, one far from 0.5 (either side) does.  Category
+    codes are ranked by their code, as the learner sees them.
+    """
+    matrix = FeatureBuild(spark, tables_dir).train_matrix
+    return evaluation.feature_screen(matrix, features.FEATURES, "label")
+
+
 def fold_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-fold exact AUC of the donation score and their unweighted mean."""
     b = FeatureBuild(spark, tables_dir)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from encore.operators.evaluation import roc_auc, roc_auc_binned, stratified_folds
+from encore.operators.evaluation import feature_screen, roc_auc, roc_auc_binned, stratified_folds
 from encore.operators.ordering import with_prefix_sums
 
 
@@ -54,6 +54,37 @@ def test_auc_hand_worked(spark):
     assert roc_auc(one).first().auc is None
 
 
+def test_grouped_auc_equals_pair_counting_per_group(spark):
+    # Invented rows: 40 groups with tied scores, one group with a single class and one
+    # group far larger than the rest, spread over more range partitions than groups hold.
+    rng = random.Random(3)
+    rows = [(g, float(rng.randint(0, 6)), rng.randint(0, 1)) for g in range(40) for _ in range(rng.randint(1, 30))]
+    rows += [(40, float(rng.randint(0, 3)), 1) for _ in range(5)]
+    rows += [(41, float(rng.randint(0, 50)), rng.randint(0, 1)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g int, score double, label int").repartition(13)
+    got = {r.g: r for r in roc_auc(df, groups=["g"]).collect()}
+    assert set(got) == set(range(42))
+    for g in range(42):
+        pairs = [(s, y) for gg, s, y in rows if gg == g]
+        expected = brute_auc(pairs)
+        if expected is None:
+            assert got[g].auc is None
+        else:
+            assert got[g].auc == pytest.approx(expected, abs=1e-12)
+        assert got[g].positives + got[g].negatives == len(pairs)
+
+
+def test_feature_screen_ranks_each_column_alone(spark):
+    rng = random.Random(5)
+    rows = [(y, y * 2.0 + rng.random(), rng.random(), float(rng.randint(0, 2)))
+            for y in (rng.randint(0, 1) for _ in range(300))]
+    df = spark.createDataFrame(rows, "label int, strong double, noise double, coded double")
+    got = {r.feature: r.auc for r in feature_screen(df, ["strong", "noise", "coded"]).collect()}
+    for i, name in enumerate(["strong", "noise", "coded"], start=1):
+        assert got[name] == pytest.approx(brute_auc([(r[i], r[0]) for r in rows]), abs=1e-12)
+    assert got["strong"] == 1.0
+
+
 def test_binned_auc_close_to_exact(spark):
     rng = random.Random(7)
     rows = [(rng.random() + (0.3 if y else 0.0), y) for y in (rng.randint(0, 1) for _ in range(5000))]
