@@ -1,9 +1,10 @@
 """Joins of tickets and subscriptions to past programmes, and per-row music taste.
 
 Programme keys are compared null-safe: a null season, set or venue matches a
-null, so rows with a gap in their key still meet the programme with the same gap.  The concert table is a per-season programme
-list, so it is joined by broadcast behind a size check; the fact tables are
-never shuffled for these joins.
+null, so rows with a gap in their key still meet the programme with the same
+gap.  The concert table is a per-season programme list, so it is joined by
+broadcast behind a size check; the fact tables are never shuffled for these
+joins.
 """
 
 from __future__ import annotations
