@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,36 +37,42 @@ def measure_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """
     kept = other_columns(df, MEASURES)
     text = F.coalesce(df[text_col].cast("string"), F.lit(""))
-    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = df.select(*[df[c] for c in kept], text.alias("_text")).select(
-        *kept, F.array_remove(F.split("_text", WHITE_SPACE), "").alias("_words"), lines.alias("_lines"),
-        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
-    n = F.size("_words")
-    word = lambda i: F.get("_words", i)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    counted = _with(F.array_remove(F.split(text, WHITE_SPACE), ""), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.when(F.size(words) > 3, _repeated_words(words)).otherwise(F.lit(0)).cast("long").alias("n_repeat_words")))
+    return df.select(
+        *[df[c] for c in kept], counted.alias("_counted"), F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+    ).select(*kept, "_counted.n_words", "_counted.word_chars", "n_symbols", "n_dup_lines", "_counted.n_repeat_words")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Words within runs of three that are met at least twice."""
+    n = F.size(words)
     # Half a hash, so that the sums below stay within a long.
-    runs = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.shiftright(F.xxhash64(word(i), word(i + 1), word(i + 2)), 1))
-    hashed = split.select(
-        *kept, "n_symbols", n.cast("long").alias("n_words"), F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(n >= 3, runs).otherwise(F.array().cast("array<long>")).alias("_runs"))
+    runs = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.shiftright(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), 1))
     # Runs sorted by hash, each with its place in the low part: equal runs become neighbours.
-    placed = F.sort_array(F.transform("_runs", lambda h, i: h - F.pmod(h, F.col("n_words")) + i))
-    ordered = hashed.select("*", placed.alias("_sorted"))
-    return ordered.select(*kept, *[F.col(c) for c in MEASURES[:-1]], _repeated_words().alias(MEASURES[-1]))
+    ordered = lambda runs: F.sort_array(F.transform(runs, lambda h, i: h - F.pmod(h, n.cast("long")) + i))
+    return _with(runs, lambda runs: _with(ordered(runs), lambda ordered: _covered(runs, ordered, n)))
 
 
-def _repeated_words() -> Column:
-    place = lambda x: F.pmod(x, F.col("n_words")).cast("int")
-    run = lambda j: F.get("_runs", place(F.get("_sorted", j)))
-    met_again = F.filter("_sorted", lambda x, j: F.get("_runs", place(x)).eqNullSafe(run(j - 1))
-                         | F.get("_runs", place(x)).eqNullSafe(run(j + 1)))
-    starts = F.sort_array(F.transform(met_again, place))
+def _covered(runs: Column, ordered: Column, n: Column) -> Column:
+    place = lambda x: F.pmod(x, n.cast("long")).cast("int")
+    run = lambda j: F.get(runs, place(F.get(ordered, j)))
+    met_again = F.filter(ordered, lambda x, j: F.get(runs, place(x)).eqNullSafe(run(j - 1))
+                         | F.get(runs, place(x)).eqNullSafe(run(j + 1)))
     # Every run covers three words; overlapping ones count once.
-    covered = F.aggregate(
-        starts, F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("words")),
+    return F.aggregate(
+        F.sort_array(F.transform(met_again, place)), F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
         lambda seen, at: F.struct((at + 3).alias("end"), (seen["words"] + at + 3 - F.greatest(at, seen["end"])).alias("words")),
         lambda seen: seen["words"])
-    return F.when(F.size("_runs") > 1, covered).otherwise(F.lit(0).cast("long"))
 
 
 def fails_base_rules() -> Column:
@@ -125,13 +133,11 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: Column) -> DataFrame
     """Add ``base_failed`` and ``kept``: false after a failed base rule or a signal above its stratum's cutoff."""
     kept = other_columns(measured, ["base_failed", "kept"])
     within = [F.coalesce(signal() <= F.col(f"max_{name}"), F.lit(True)) for name, (signal, _) in SIGNALS.items()]
-    passes = ~F.col("base_failed")
-    for rule in within:
-        passes &= rule
-    # One row per stratum.
+    passes = functools.reduce(Column.__and__, within)
+    # Only strata with hundreds of good labelled documents can have a cutoff, so the table is tiny beside the labels.
     judged = measured.select(*kept, stratum.alias("_stratum"), fails_base_rules().alias("base_failed")).join(
-        cutoffs.withColumnRenamed("stratum", "_cut"), F.col("_stratum").eqNullSafe(F.col("_cut")), "left")
-    return judged.select(*kept, "base_failed", passes.alias("kept"))
+        F.broadcast(cutoffs.withColumnRenamed("stratum", "_cut")), F.col("_stratum").eqNullSafe(F.col("_cut")), "left")
+    return judged.select(*kept, "base_failed", F.coalesce(F.when(~F.col("base_failed"), passes), F.lit(False)).alias("kept"))
 
 
 def judge_documents(df: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",

@@ -8,22 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.byte_bpe import encode_and_decode
 from encore.llm.html_text import extract_text
+from encore.llm.near_duplicates import near_duplicate_classes
 from encore.llm.packing import pack_best_fit, token_pieces
 from encore.llm.quality import MEASURES, judge_documents, measure_texts
 from encore.llm.sharding import shard_by_size
 from encore.llm.token_counts import count_tokens
 from encore.llm.top_products import top_products
+from encore.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from encore.session import ensure_checkpoint_dir
 
 # How byte-level rank files split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RECORD_OVERHEAD = 16
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,11 +77,34 @@ def byte_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def held_out() -> Column:
+    """A quarter of all documents by id, whose labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model learnt from the labelled documents that are not held out."""
+    return fit_toxicity(documents, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, and whether it counts as toxic."""
+    documents = table(spark, tables_dir, "documents")
+    model = toxicity_model(documents, table(spark, tables_dir, "labels"))
+    return score_toxicity(documents, model, keep=["doc_id"]).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(table(spark, tables_dir, "pages"), "html", ["page_id", "url"])
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, named by its smallest id."""
+    return near_duplicate_classes(table(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest integer products of every fiftieth vector with all others."""
     vectors = table(spark, tables_dir, "embeddings")
