@@ -6,7 +6,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.common import checked_broadcast
 from encore.operators.ordering import with_prefix_sums, with_row_index
 
 
@@ -37,7 +36,7 @@ def stratified_folds(labelled: DataFrame, k: int = 5, key: str = "account_id", l
         running = size if running is None else running + size
         bounds.append(running.alias(f"_b{i}"))
     classes = classes.select(label, "_below", *bounds)
-    ranked = indexed.join(checked_broadcast(classes), label)
+    ranked = indexed.join(classes, label)
     rank = F.col("_pos") - F.col("_below")
     fold = F.lit(k - 1)
     for i in reversed(range(k - 1)):

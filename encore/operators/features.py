@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.common import checked_broadcast
 
 ACCOUNT_FEATURES = ["amount_donated_2013", "amount_donated_lifetime", "no_donations_lifetime",
                     "first_donated", "lat_account", "long_account", "decommissioned",
@@ -48,10 +47,10 @@ def test_spine(test_accounts: DataFrame) -> DataFrame:
 
 def account_features(spine: DataFrame, clean_accounts: DataFrame, clean_zips: DataFrame) -> DataFrame:
     """Features 0-9 for every spine row; repeated accounts or zip rows multiply rows."""
-    zips = checked_broadcast(clean_zips.select(
+    zips = clean_zips.select(
         F.col("zipcode").alias("_zip"), F.col("lat").alias("lat_account"),
         F.col("long").alias("long_account"), "decommissioned", "tax_returns_filed",
-        "estimated_population", "total_wages"))
+        "estimated_population", "total_wages")
     joined = spine.join(clean_accounts.drop("billing_city"), "account_id", "left")
     joined = joined.join(zips, joined["billing_zip_code"] == zips["_zip"], "left")
     keep = [c for c in spine.columns]
@@ -93,8 +92,7 @@ def apply_category_codes(df: DataFrame, codes: DataFrame, columns: list[str] = C
     sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in columns:
-        vocab = checked_broadcast(codes.where(F.col("column") == c)
-                                       .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")))
+        vocab = codes.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         out = out.join(vocab, out[c] == vocab[f"_v_{c}"], "left")
         out = out.withColumn(c + suffix, F.coalesce(F.col(f"_code_{c}"), F.lit(sizes.get(c, 0))).cast("int"))
         out = out.drop(f"_v_{c}", f"_code_{c}")

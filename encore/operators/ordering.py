@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.common import checked_broadcast
+from encore.session import ensure_checkpoint_dir
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -29,7 +29,9 @@ def with_prefix_sums(df: DataFrame, order: list[str], values: dict[str, str],
     """
     groups = list(partition_by or [])
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # Range bounds are sampled per plan, so the partition numbers are stored once and both uses below read them.
+    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     keys = ["_pid", *groups]
     totals = ranged.groupBy(*keys).agg(*[F.sum(v).alias(f"_tot_{o}") for o, v in values.items()])
     # At most one row per range partition and group that meet: bounded by the partition count
@@ -40,8 +42,8 @@ def with_prefix_sums(df: DataFrame, order: list[str], values: dict[str, str],
     local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.select("*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_loc_{o}")
                                       for o, v in values.items()])
-    # Without groups the offsets hold one row per range partition; with groups their size is checked.
-    offsets = checked_broadcast(offsets) if groups else F.broadcast(offsets)
+    # Without groups the offsets hold one row per range partition; with groups Spark chooses the join by size.
+    offsets = offsets if groups else F.broadcast(offsets)
     joined = with_local.join(offsets, keys)
     return joined.select(*df.columns, *[(F.col(f"_off_{o}") + F.col(f"_loc_{o}")).alias(o) for o in values])
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.names import extract_names, normalize_line_breaks
-from encore.operators.common import checked_broadcast
 
 
 def text_names(df: DataFrame, key: str, text: str, normalize: bool) -> DataFrame:
@@ -45,7 +44,7 @@ def concert_roster_overlap(concerts: DataFrame, roster: DataFrame) -> DataFrame:
     """Per distinct programme text (null included): distinct names shared with the roster."""
     whos = concerts.select("who").distinct()
     names = concert_performers(concerts).select("who", "name").distinct()
-    matched = (names.join(checked_broadcast(roster.select("name").distinct()), "name", "left_semi")
+    matched = (names.join(roster.select("name").distinct(), "name", "left_semi")
                     .groupBy("who").agg(F.count(F.lit(1)).cast("int").alias("overlap")))
     return (whos.join(matched, "who", "left")
                 .select("who", F.coalesce("overlap", F.lit(0)).alias("overlap")))
@@ -55,7 +54,7 @@ def scored_concerts(concerts: DataFrame, roster: DataFrame) -> DataFrame:
     """Concert rows (season, set, location, who) with the overlap of their text; null text scores 0."""
     overlap = concert_roster_overlap(concerts, roster)
     rows = concerts.select("season", "set", "location", "who")
-    return (rows.join(checked_broadcast(overlap), rows["who"].eqNullSafe(overlap["who"]), "left")
+    return (rows.join(overlap, rows["who"].eqNullSafe(overlap["who"]), "left")
                 .select("season", "set", "location", rows["who"],
                         F.coalesce(overlap["overlap"], F.lit(0)).cast("bigint").alias("overlap")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.cleaning import recode_location
-from encore.operators.common import checked_broadcast, scalar
+from encore.operators.common import scalar
 from encore.operators.purchases import PURCHASE_COLUMNS
 
 MODE_TEXT = ["package", "section", "multiple_subs"]
@@ -37,7 +37,7 @@ class FillValues:
 
 def geocode(purchases: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add the recoded venue town and its centroid (``lat``, ``long``); no match leaves nulls."""
-    towns = checked_broadcast(centroids.select(F.col("city").alias("_town"), "lat", "long"))
+    towns = centroids.select(F.col("city").alias("_town"), "lat", "long")
     located = purchases.withColumn("location", recode_location(F.col("location")))
     return (located.join(towns, located["location"] == towns["_town"], "left").drop("_town"))
 
@@ -60,7 +60,7 @@ def fill_values(purchases: DataFrame, centroids: DataFrame) -> FillValues:
                           .agg(F.count(F.lit(1)).alias("n"),
                                *[F.sum(c).alias(f"s_{c}") for c in MEAN_COLUMNS],
                                *[F.count(c).alias(f"c_{c}") for c in MEAN_COLUMNS]))
-    towns = checked_broadcast(centroids.select(F.col("city").alias("_town"), "lat", "long"))
+    towns = centroids.select(F.col("city").alias("_town"), "lat", "long")
     venues = per_venue.join(towns, per_venue["location"] == towns["_town"], "left").cache()
     try:
         means = venues.agg(*[(F.sum(f"s_{c}") / F.sum(f"c_{c}")).alias(c) for c in MEAN_COLUMNS]).first()

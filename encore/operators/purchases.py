@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.common import checked_broadcast, null_safe_keys
+from encore.operators.common import null_safe_keys
 
 SUBSCRIPTION_COLUMNS = ["account_id", "season", "package", "no_seats", "location", "section",
                         "price_level", "subscription_tier", "multiple_subs"]
@@ -30,7 +30,7 @@ def _programme_side(concerts: DataFrame, keys: list[str], carry: list[str]) -> D
 def join_ticket_concerts(tickets: DataFrame, concerts: DataFrame, carry: tuple[str, ...] = ("who",)) -> DataFrame:
     """Inner join of tickets to programmes on (season, set, location), nulls matching nulls."""
     keys = ["season", "set", "location"]
-    side = checked_broadcast(_programme_side(concerts, keys, list(carry)))
+    side = _programme_side(concerts, keys, list(carry))
     cond = null_safe_keys(tickets, side, [(k, f"_c_{k}") for k in keys])
     return tickets.join(side, cond, "inner").select(*[tickets[c] for c in tickets.columns], *carry)
 
@@ -39,7 +39,7 @@ def join_subscription_concerts(subscriptions: DataFrame, concerts: DataFrame,
                                carry: tuple[str, ...] = ("who",)) -> DataFrame:
     """Left join of subscriptions to every programme of their (season, location), nulls matching."""
     keys = ["season", "location"]
-    side = checked_broadcast(_programme_side(concerts, keys, list(carry)))
+    side = _programme_side(concerts, keys, list(carry))
     cond = null_safe_keys(subscriptions, side, [(k, f"_c_{k}") for k in keys])
     return (subscriptions.join(side, cond, "left")
                          .select(*[subscriptions[c] for c in subscriptions.columns], *carry))
@@ -60,7 +60,7 @@ def subscription_taste_sum(subscriptions: DataFrame, venue_taste: DataFrame) ->
     total; it is computed from the row count instead of expanding the rows.
     """
     counts = subscription_key_counts(subscriptions)
-    totals = checked_broadcast(venue_taste.select("season", "location", "taste_total"))
+    totals = venue_taste.select("season", "location", "taste_total")
     return (counts.join(totals, ["season", "location"], "left")
                   .select(*TASTE_KEYS, "rows",
                           F.coalesce(F.col("taste_total"), F.lit(0)).alias("venue_total"),

@@ -18,8 +18,9 @@ from encore.tables import Tables
 def ticket_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets ingested as a stream; the good rows as stored (bad rows are in the quarantine)."""
     root = new_work_path(spark, "ticket-ingest")
-    query = tickets.start_ticket_ingest(spark, tables_dir, f"{root}/tickets", f"{root}/quarantine",
-                                        f"{root}/checkpoint", file_glob="tickets.parquet")
+    source, files = purchase_counts.table_files(spark, tables_dir, "tickets")
+    query = tickets.start_ticket_ingest(spark, source, f"{root}/tickets", f"{root}/quarantine",
+                                        f"{root}/checkpoint", file_glob=files)
     query.awaitTermination()
     return tickets.read_tickets(spark, f"{root}/tickets")
 
@@ -28,8 +29,11 @@ def account_purchase_counts_merge(spark: SparkSession, tables_dir: str) -> DataF
     """Per-patron subscription rows, ticket matches and purchase count, merged batch by batch."""
     root = new_work_path(spark, "purchase-counts")
     concerts = Tables(spark, tables_dir).concerts
+    subscriptions, subscription_files = purchase_counts.table_files(spark, tables_dir, "subscriptions")
+    tickets_source, ticket_files = purchase_counts.table_files(spark, tables_dir, "tickets")
     query = purchase_counts.start_purchase_count_merge(
-        spark, tables_dir, tables_dir, concerts, f"{root}/counts", f"{root}/checkpoint",
-        subscriptions_glob="subscriptions.parquet", tickets_glob="tickets.parquet")
+        spark, subscriptions, tickets_source, concerts, f"{root}/counts", f"{root}/checkpoint",
+        subscriptions_glob=subscription_files, tickets_glob=ticket_files)
     query.awaitTermination()
-    return purchase_counts.read_counts(spark, f"{root}/counts")
+    counts = purchase_counts.read_counts(spark, f"{root}/counts")
+    return spark.createDataFrame([], purchase_counts.COUNT_SCHEMA) if counts is None else counts

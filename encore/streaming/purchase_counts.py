@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.operators.common import checked_broadcast, null_safe_keys
+from encore.operators.common import null_safe_keys
 from encore.tables import SUBSCRIPTIONS, TICKETS
 
 COUNT_COLUMNS = ["account_id", "subscription_rows", "ticket_matches", "purchase_count"]
+COUNT_SCHEMA = "account_id string, subscription_rows bigint, ticket_matches bigint, purchase_count bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,6 +29,13 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table, which is one Parquet file or a folder of part files."""
+    path = f"{tables_dir}/{name}.parquet"
+    _, hpath, fs = _fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(hpath).isDirectory() else (tables_dir, f"{name}.parquet")
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Version numbers of the count table whose write completed."""
     jvm, root, fs = _fs(spark, table_path)
@@ -78,7 +86,7 @@ def purchase_events(subscriptions: DataFrame, tickets: DataFrame, concerts: Data
     """One event per subscription row and per ticket-programme match (streaming or not)."""
     subs = subscriptions.select("account_id", F.lit(1).alias("sub"), F.lit(0).alias("match"))
     keys = ["season", "set", "location"]
-    programme = checked_broadcast(concerts.select(*[F.col(k).alias(f"_c_{k}") for k in keys]))
+    programme = concerts.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
     matched = tickets.join(programme, null_safe_keys(tickets, programme, [(k, f"_c_{k}") for k in keys]), "inner")
     return subs.unionByName(matched.select("account_id", F.lit(0).alias("sub"), F.lit(1).alias("match")))
 

@@ -102,3 +102,18 @@ def test_prefix_sums_match_running_total(spark):
         expected[k] = total
         total += v
     assert got == expected
+
+
+@pytest.mark.parametrize("groups", [[], ["fold"]])
+def test_auc_of_many_distinct_scores(spark, groups):
+    # Enough rows that range bounds come from samples.
+    df = spark.range(300_000).selectExpr("cast(rand(1) as double) as score", "cast(id % 3 as int) as fold", "id").selectExpr(
+        "score", "fold", "cast(rand(2) < score as int) as label").cache()
+    rows = df.toPandas()
+    got = {tuple(r[g] for g in groups): r["auc"] for r in (roc_auc(df, groups=groups) if groups else roc_auc(df)).collect()}
+    parts = [((k,), p) for k, p in rows.groupby("fold")] if groups else [((), rows)]
+    assert len(got) == len(parts)
+    for key, part in parts:
+        ranks, n = part["score"].rank(), part["label"].sum()
+        expected = (ranks[part["label"] == 1].sum() - n * (n + 1) / 2) / (n * (len(part) - n))
+        assert got[key] == pytest.approx(expected, abs=1e-12)

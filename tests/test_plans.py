@@ -31,8 +31,9 @@ def test_no_pair_joins_or_python(spark, tables, name):
 
 def test_windows_are_partitioned_on_fact_rows(spark, tables):
     text = plan(FeatureBuild(spark, tables).train_matrix)
+    # A window lists its functions, then the columns it is partitioned by, then its order.
     for window in re.findall(r"Window \[.*", text):
-        assert "partition" not in window or "[]" not in window.split("partition")[0][-3:]
+        assert window.count("], [") == 2, window
 
 
 def test_scans_read_only_needed_columns(spark, tables):

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from encore.plans import stream_jobs
 from encore.streaming import purchase_counts, tickets
 from encore.tables import CONCERTS, SUBSCRIPTIONS, TICKETS
 
@@ -71,3 +72,13 @@ def test_purchase_counts_merge_and_replay(spark, tmp_path):
     purchase_counts.merge_batch(events, last, table)
     again = {r.account_id: tuple(r)[1:] for r in purchase_counts.read_counts(spark, table).collect()}
     assert again == counts
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.001"
+    for name in ("tickets", "subscriptions", "concerts"):
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (stream_jobs.ticket_stream_ingest, stream_jobs.account_purchase_counts_merge):
+        single, parts = job(spark, tables), job(spark, str(tmp_path))
+        assert single.count() == parts.count() > 0
+        assert single.exceptAll(parts.select(single.columns)).isEmpty()
