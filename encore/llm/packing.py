@@ -49,13 +49,16 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
     def _encode(self, part: str) -> bytes:
-        if PLAIN_WORD(part):  # nothing for the tokenizer to normalise or split but the mark
-            word = part.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            words = [word] if part[-1] not in ".," else [word[:-1], word[-1]]
-            ids = [t.id for w in words for t in self.tokenizer.model.tokenize(w)]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        if not PLAIN_WORD(part):
+            return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        # Nothing for the tokenizer to normalise or split but the mark; the word itself is often known already.
+        word, mark = (part[:-1], part[-1]) if part[-1] in ".," else (part, "")
+        word = word.lower()
+        ids = self.known.get(word) or self._merge(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return ids + (self.known.get(mark) or self._merge(mark)) if mark else ids
+
+    def _merge(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
