@@ -59,9 +59,10 @@ def shingle_weights(documents: DataFrame, text_col: str) -> np.ndarray:
         for batch in batches:
             for part in slices(batch):
                 seen += np.bincount(bucket_of(shingles(part.column(0).fill_null(""))[0]), minlength=BUCKETS)
-        blocks = seen.reshape(-1, BLOCK)
+        # A task's counts are small, so they travel in as few bytes as the largest needs.
+        blocks = seen.reshape(-1, BLOCK).astype(np.min_scalar_type(seen.max()).newbyteorder("<"))
         for i in range(0, len(blocks), 64):
-            some = blocks[i:i + 64].astype("<i8")
+            some = blocks[i:i + 64]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(i, i + len(some)), pa.int64()),
                                               pa.array([b.tobytes() for b in some], pa.binary())], names=["block", "counts"])
 
@@ -69,7 +70,7 @@ def shingle_weights(documents: DataFrame, text_col: str) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, "<i8")
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, f"<u{len(counts) // BLOCK}").astype("i8")
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
                                           pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["block", "counts"])
 
