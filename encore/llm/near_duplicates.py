@@ -145,15 +145,11 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     texts = signed.where("bands is not null and id is not null").groupBy("text_key").agg(
         F.min_by(F.struct("id", "signature", "bands"), "id").alias("first")).select("text_key", "first.*").checkpoint()
 
-    pairs = _likely_pairs(texts).checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    whole = source.join(needed, "id", "left_semi").checkpoint()
-    links = _verified(pairs.where("centre"), whole, weight).checkpoint()
-    joined = connected_components(links, "a", "b")
-    label = lambda side: joined.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
-    apart = pairs.where("not centre").join(label("a"), "a", "left").join(label("b"), "b", "left").where(
-        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    links = links.unionAll(_verified(apart, whole, weight)).checkpoint()
+    rows = _shared_buckets(texts).checkpoint()
+    starred = _likely(_centre_pairs(rows), texts).checkpoint()
+    links = _verified(starred, source, weight).checkpoint()
+    apart = _likely(_cell_pairs(rows, connected_components(links, "a", "b")), texts).checkpoint()
+    links = links.unionAll(_verified(apart, source, weight)).checkpoint()
     classes = texts.select("text_key", "id").join(connected_components(links, "a", "b"), "id", "left").select(
         "text_key", F.coalesce("component", "id").alias("class_id"))
     return signed.select("id", "text_key").join(classes, "text_key", "left").select(
@@ -186,21 +182,38 @@ def _signed(source: DataFrame, weight: np.ndarray) -> DataFrame:
     return signed.withColumn("text_key", F.when(F.col("bands").isNotNull(), F.col("text_key")))
 
 
-def _likely_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a < b) that share a bucket and most of their samples; ``centre`` if one is the other's centre."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``id``, ``bucket`` and the bucket's size ``n``, for every band that a text shares with another."""
     rows = texts.select("id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(sizes, "bucket").checkpoint()
+    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+
+
+def _centre_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (a < b) of every text with the centres of its buckets."""
     met = rows.groupBy("id").agg(F.sum("n").alias("met"))
     centres = rows.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", "id")).alias("centre"))
-    starred = rows.join(centres, "bucket").where("id != centre").select(
-        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"), F.lit(True).alias("centre"))
-    # Cells hold a handful of documents each; small buckets are one cell.
+    return rows.join(centres, "bucket").where("id != centre").select(
+        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+
+
+def _cell_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs (a < b) from different components in the random cells of buckets where several components meet.
+
+    Cells hold a handful of texts each; small buckets are one cell.
+    """
+    rows = rows.drop("n").join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
     cell = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("n") / CELL))
-    cells = rows.groupBy("bucket", cell.alias("cell")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > 1)
-    first = cells.select("ids", F.posexplode("ids").alias("i", "a"))
-    celled = first.select("a", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("b"), F.lit(False).alias("centre"))
-    pairs = starred.unionAll(celled).groupBy("a", "b").agg(F.max("centre").alias("centre"))
+    cells = rows.join(mixed.where("least != most"), "bucket").groupBy("bucket", cell.alias("cell")).agg(
+        F.collect_list(F.struct("id", "component")).alias("texts")).where(F.size("texts") > 1)
+    first = cells.select("texts", F.posexplode("texts").alias("i", "x"))
+    pairs = first.select("x", F.explode(F.slice("texts", F.col("i") + 2, F.size("texts"))).alias("y"))
+    return pairs.where("x.component != y.component").select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that share most of their samples."""
     signature = lambda side: texts.select(F.col("id").alias(side), F.col("signature").alias(f"of_{side}"))
     compared = pairs.join(signature("a"), "a").join(signature("b"), "b")
     # Four standard deviations below the limit.
@@ -208,14 +221,13 @@ def _likely_pairs(texts: DataFrame) -> DataFrame:
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u4").reshape(-1, SAMPLES) for i in (3, 4))
-            yield batch.select([0, 1, 2]).filter(pa.array((a == b).sum(axis=1) >= least))
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u4").reshape(-1, SAMPLES) for i in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= least))
 
-    kind = pairs.schema["a"].dataType.simpleString()
-    return compared.select("a", "b", "centre", "of_a", "of_b").mapInArrow(agree, f"a {kind}, b {kind}, centre boolean")
+    return compared.select("a", "b", "of_a", "of_b").mapInArrow(agree, pairs.schema)
 
 
-def _verified(pairs: DataFrame, whole: DataFrame, weight: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, source: DataFrame, weight: np.ndarray) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     broadcast = pairs.sparkSession.sparkContext.broadcast(weight)
 
@@ -225,7 +237,7 @@ def _verified(pairs: DataFrame, whole: DataFrame, weight: np.ndarray) -> DataFra
                 similar = similarities(part.column(2), part.column(3), broadcast.value) >= SIMILARITY
                 yield part.select([0, 1]).filter(pa.array(similar))
 
-    text = lambda side: whole.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+    text = lambda side: source.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
     both = pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(verify, both.select("a", "b").schema)
 
