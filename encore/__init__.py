@@ -3,7 +3,7 @@
 The package turns raw patron, postal-code, ticket, subscription and programme
 exports into one feature row per patron, then tunes, selects and scores a
 gradient-boosted tree model on those rows.  Every step is a DataFrame or
-Spark ML operation, so the work is partitioned and shuffled by Spark.
+Spark job, so the work is partitioned and shuffled by Spark.
 
 Layout
 ------
