@@ -135,8 +135,8 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     that meets most others in all bands, and with the few of its random cell, so the
     number of pairs grows with the number of documents, however large a bucket is.
     Pairs whose whole signatures make a similarity of 0.8 very unlikely are left out;
-    every other link is verified on the whole texts.  Pairs within a class that verified links
-    have already joined need no look.
+    every other link is verified on the whole texts.  Pairs that are linked to the same
+    centre need no look.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     source = documents.select(documents[id_col].alias("id"), documents[text_col].cast("string").alias("text"))
@@ -148,7 +148,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     rows = _shared_buckets(texts).checkpoint()
     starred = _likely(_centre_pairs(rows), texts).checkpoint()
     links = _verified(starred, source, weight).checkpoint()
-    apart = _likely(_cell_pairs(rows, connected_components(links, "a", "b")), texts).checkpoint()
+    apart = _likely(_cell_pairs(rows, _nearest_centres(links)), texts).checkpoint()
     links = links.unionAll(_verified(apart, source, weight)).checkpoint()
     classes = texts.select("text_key", "id").join(connected_components(links, "a", "b"), "id", "left").select(
         "text_key", F.coalesce("component", "id").alias("class_id"))
@@ -157,7 +157,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
 
 
 def _signed(source: DataFrame, weight: np.ndarray) -> DataFrame:
-    """Key of the exact text, signature and band hashes; null bands and key for texts without words."""
+    """Key of the exact text, signature (the low byte of each sample) and band hashes; null bands and key for texts without words."""
     broadcast = source.sparkSession.sparkContext.broadcast(weight)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +172,7 @@ def _signed(source: DataFrame, weight: np.ndarray) -> DataFrame:
                 bands ^= np.arange(BANDS, dtype="u8") * np.uint64(0xD6E8FEB86659FD93)
                 empty = np.bincount(text_of(packed), minlength=len(part)) == 0
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array([s.tobytes() for s in signature], pa.binary()),
+                    [part.column(0), part.column(2), pa.array([s.tobytes() for s in signature.astype("u1")], pa.binary()),
                      pa.array([None if e else b for e, b in zip(empty, bands.view("i8"), strict=True)], pa.list_(pa.int64()))],
                     names=["id", "text_key", "signature", "bands"])
 
@@ -189,15 +189,21 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _centre_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs (a < b) of every text with the centres of its buckets."""
+    """Pairs of every text ``a`` with the centres ``b`` of its buckets."""
     met = rows.groupBy("id").agg(F.sum("n").alias("met"))
     centres = rows.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", "id")).alias("centre"))
     return rows.join(centres, "bucket").where("id != centre").select(
-        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+        F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+
+
+def _nearest_centres(links: DataFrame) -> DataFrame:
+    """``id`` and ``component``: of the centres that a text is linked to, the one with most links."""
+    linked = links.groupBy("b").agg(F.count("*").alias("n"))
+    return links.join(linked, "b").groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("n", "b")).alias("component"))
 
 
 def _cell_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs (a < b) from different components in the random cells of buckets where several components meet.
+    """Pairs (a < b) that no common centre joins, in the random cells of buckets where several components meet.
 
     Cells hold a handful of texts each; small buckets are one cell.
     """
@@ -221,7 +227,7 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u4").reshape(-1, SAMPLES) for i in (2, 3))
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u1").reshape(-1, SAMPLES) for i in (2, 3))
             yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= least))
 
     return compared.select("a", "b", "of_a", "of_b").mapInArrow(agree, pairs.schema)

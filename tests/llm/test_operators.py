@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.byte_bpe import encode_and_decode
 from encore.llm.chat import conversation_digests, format_turns
+from encore.llm.components import connected_components
 from encore.llm.html_text import main_text
 from encore.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from encore.llm.packing import best_fit, pack_best_fit, token_pieces
@@ -133,6 +134,15 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in without_near_duplicates(df).collect()) == [1, 2, 3, 4, 7]
 
 
+def test_components_of_chains_stars_and_repeated_links(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] * 2 + [(201, 200), (None, 3), (3, None)]
+    df = spark.createDataFrame(links, "a long, b long")
+    rows = connected_components(df, "a", "b").collect()
+    want = {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)} | {200: 200, 201: 200}
+    assert len(rows) == len(want) and {r.id: r.component for r in rows} == want
+    assert connected_components(df.limit(0), "a", "b").count() == 0
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (300, 8)) * rng.integers(1, 20, (300, 1))
