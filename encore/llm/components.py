@@ -31,5 +31,5 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before:
             break
-    ends = F.inline(F.array(F.struct("u", "v"), F.struct("v", "v")))
+    ends = F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), "v")))
     return edges.select(ends).toDF("id", "component").distinct()
