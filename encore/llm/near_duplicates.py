@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.frames import slices
-from encore.llm.shingles import shingles, text_of
+from encore.llm.shingles import HASH_BITS, shingles, text_of
 from encore.session import ensure_checkpoint_dir
 
 SIMILARITY = 0.8
@@ -21,6 +21,7 @@ ROWS = 4
 SAMPLES = BANDS * ROWS
 CELL = 6
 LEAST_WEIGHT = 0.8
+SHARES = 1000.0  # what a class counts for, shared among its texts
 
 BUCKETS = 1 << 20
 BLOCK = 1 << 12  # buckets per row while document frequencies are added up
@@ -54,11 +55,22 @@ def shingle_weights(documents: DataFrame, text_col: str) -> np.ndarray:
     similar even if they make up much of the corpus.
     """
 
+    seen = _bucket_counts(documents.select(documents[text_col].cast("string")))
+    usual = np.median(seen)
+    frequency = np.maximum(seen - usual - 4 * math.sqrt(usual) - 1, 1)
+    return (1 - (1 - LEAST_WEIGHT) * np.log(frequency) / max(1.0, math.log(max(frequency.max(), documents.count())))).astype("f4")
+
+
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    """Number of texts per hash bucket of their shingles; a second column, if any, says how much each text counts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS, "i8")
         for batch in batches:
             for part in slices(batch):
-                seen += np.bincount(bucket_of(shingles(part.column(0).fill_null(""))[0]), minlength=BUCKETS)
+                packed = shingles(part.column(0).fill_null(""))[0]
+                share = part.column(1).to_numpy()[text_of(packed)] if part.num_columns > 1 else None
+                seen += np.bincount(bucket_of(packed), share, BUCKETS).astype("i8")
         # A task's counts are small, so they travel in as few bytes as the largest needs.
         blocks = seen.reshape(-1, BLOCK).astype(np.min_scalar_type(seen.max()).newbyteorder("<"))
         for i in range(0, len(blocks), 64):
@@ -75,14 +87,12 @@ def shingle_weights(documents: DataFrame, text_col: str) -> np.ndarray:
                                           pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["block", "counts"])
 
     kind = "block long, counts binary"
-    parts = documents.select(documents[text_col].cast("string")).mapInArrow(count, kind)
+    parts = texts.mapInArrow(count, kind)
     summed = parts.repartition("block").mapInArrow(add, kind).collect()  # BUCKETS numbers for any corpus
     seen = np.zeros((BUCKETS // BLOCK, BLOCK))
     for row in summed:
         seen[row.block] = np.frombuffer(row.counts, "<i8")
-    usual = np.median(seen)
-    frequency = np.maximum(seen.ravel() - usual - 4 * math.sqrt(usual) - 1, 1)
-    return (1 - (1 - LEAST_WEIGHT) * np.log(frequency) / max(1.0, math.log(max(frequency.max(), documents.count())))).astype("f4")
+    return seen.ravel()
 
 
 def samples(packed: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
@@ -132,8 +142,9 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
 
     Signatures are cut into bands, and documents that agree in a band are candidates.
     In every bucket each document is compared with the bucket's centre, the document
-    that meets most others in all bands, and with the few of its random cell, so the
-    number of pairs grows with the number of documents, however large a bucket is.
+    that meets most others in all bands, and with the few of its random cell.  That links
+    most of a large bucket without comparing all its pairs.  Where it still holds
+    several classes, the rarest shingles of its documents lead to every link that is left.
     Pairs whose whole signatures make a similarity of 0.8 very unlikely are left out;
     every other link is verified on the whole texts.  Pairs that are linked to the same
     centre need no look.
@@ -151,7 +162,16 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     apart = _likely(_cell_pairs(rows, _nearest_centres(links)), texts).checkpoint()
     links = links.unionAll(_verified(apart, source, weight)).checkpoint()
     classes = texts.select("text_key", "id").join(connected_components(links, "a", "b"), "id", "left").select(
-        "text_key", F.coalesce("component", "id").alias("class_id"))
+        "text_key", "id", F.coalesce("component", "id").alias("class_id")).checkpoint()
+    unsettled = _unsettled(rows, classes).checkpoint()
+    if not unsettled.isEmpty():
+        late = _verified(_likely(_rare_pairs(unsettled, source, weight), texts), source, weight)
+        class_of = lambda side: classes.select(F.col("id").alias(side), F.col("class_id").alias(f"class_{side}"))
+        merged = connected_components(late.join(class_of("a"), "a").join(class_of("b"), "b").select(
+            "class_a", "class_b").distinct().checkpoint(), "class_a", "class_b")
+        classes = classes.join(merged.withColumnRenamed("id", "class_id"), "class_id", "left").select(
+            "text_key", F.coalesce("component", "class_id").alias("class_id"))
+    classes = classes.select("text_key", "class_id")
     return signed.select("id", "text_key").join(classes, "text_key", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
@@ -218,6 +238,56 @@ def _cell_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def _unsettled(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id`` and ``class_id`` of the texts in buckets of several cells that hold several classes."""
+    rows = rows.where(F.col("n") > CELL).select("bucket", "id").join(classes.select("id", "class_id"), "id")
+    mixed = rows.groupBy("bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least != most")
+    return rows.join(mixed, "bucket").select("id", "class_id").distinct()
+
+
+def _rare_pairs(unsettled: DataFrame, source: DataFrame, weight: np.ndarray) -> DataFrame:
+    """All pairs of texts of different classes that can be similar enough, by their rarest shingles.
+
+    Let all texts list their shingles in one order.  Two texts of similarity t then share one
+    among the first (1 - t) / (1 + t) of the lighter text's weight and the first 1 - t of the
+    heavier one's.  Any order finds every link.  With the shingles of the fewest classes first, what the
+    texts of a template have in common comes late, and texts that share no more do not meet.
+    """
+    sizes = unsettled.groupBy("class_id").agg(F.count("*").alias("n"))
+    # A class counts once for a shingle that all its texts have.
+    held = source.join(unsettled.join(sizes, "class_id").withColumnRenamed("id", "_id"), F.col("id") == F.col("_id")).select(
+        "text", (SHARES / F.col("n")).alias("share"), "id", "class_id").checkpoint()
+    tables = source.sparkSession.sparkContext.broadcast((weight, _bucket_counts(held.select("text", "share"))))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, classes = tables.value
+        for batch in batches:
+            for part in slices(batch):
+                packed, counts = shingles(part.column(0).fill_null(""))
+                text, bucket = text_of(packed), bucket_of(packed)
+                order = np.lexsort((packed, classes[bucket], text))
+                text, mass = text[order], (counts * weights[bucket])[order].astype("f8")
+                total = np.bincount(text, mass, len(part))
+                before = np.cumsum(mass) - mass - (np.cumsum(total) - total)[text]
+                share = before / total[text] - 1e-6
+                kept = np.flatnonzero(share <= 1 - SIMILARITY)
+                shingle = (packed[order][kept] & np.uint64((1 << HASH_BITS) - 1)).view("i8")
+                rows = part.select([2, 3]).take(pa.array(text[kept]))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(shingle), pa.array(total[text[kept]]),
+                     pa.array(share[kept] <= (1 - SIMILARITY) / (1 + SIMILARITY))], names=["id", "class_id", "shingle", "total", "early"])
+
+    kind = held.schema["id"].dataType.simpleString()
+    listed = held.mapInArrow(first, f"id {kind}, class_id {kind}, shingle long, total double, early boolean").checkpoint()
+    shared = listed.groupBy("shingle").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
+        "least != most").select("shingle")
+    listed = listed.join(shared, "shingle").checkpoint()
+    light, heavy = listed.where("early").alias("x"), listed.alias("y")
+    meet = F.expr(f"x.shingle = y.shingle and x.class_id != y.class_id and x.total <= y.total * (1 + 1e-6) "
+                  f"and x.total >= y.total * {SIMILARITY} * (1 - 1e-6)")
+    return light.join(heavy, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs that share most of their samples."""
     signature = lambda side: texts.select(F.col("id").alias(side), F.col("signature").alias(f"of_{side}"))

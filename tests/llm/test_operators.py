@@ -134,6 +134,14 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in without_near_duplicates(df).collect()) == [1, 2, 3, 4, 7]
 
 
+def test_every_close_pair_of_a_large_template_family_is_found(spark):
+    # Invented pages: all share 304 words, which alone do not make them similar enough; 2i and 2i + 1 share 22 more.
+    words = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
+    pages = [(i, f"{words('all', 304)} {words(f'pair{i // 2}', 22)} {words(f'own{i}', 28)}") for i in range(600)]
+    found = near_duplicate_classes(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] * 2 + [(201, 200), (None, 3), (3, None)]
     df = spark.createDataFrame(links, "a long, b long")
