@@ -22,9 +22,17 @@ sont sur un une vous
 al como con del el era ella ellos eran esta este las lo los más no para pero por se su sus también una y
 """.split())
 
-# Elements whose text is no prose, with everything inside them.
-UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|iframe|svg|math|object|select|textarea|button)\b"
-                    r"[^>]*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>", re.I | re.S)
+# Elements whose text is no prose, with everything inside them.  Only comments, scripts and styles run to the
+# page's end if nothing closes them.  A head that nothing closes ends before the first element that cannot stand in it.
+UNREAD = re.compile(r"""
+    <!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    | <head\b[^>]*>(?:[^<]++|<!--.*?-->|<(?P<code>script|style)\b[^>]*>.*?</(?P=code)\s*>|<(?!/head\b|body\b))*+</head\s*>
+    | <head\b[^>]*>(?:\s++|<!--.*?-->|<(?P<part>script|style|title|noscript|template)\b[^>]*>.*?</(?P=part)\s*>
+                     |<(?:base|link|meta)\b[^>]*>)*+
+    | <(?P<flat>noscript|iframe|select|textarea|button)\b[^>]*>[^<]*+(?:<(?!/?(?P=flat)\b)[^<]*+)*+</(?P=flat)\s*>
+    | <(?P<deep>template|svg|math|object)\b[^>]*>.*?</(?P=deep)\s*>
+    | <![^>]*> | <\?[^>]*>""", re.I | re.S | re.X)
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)[^<>]*>")
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)

@@ -134,6 +134,16 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in without_near_duplicates(df).collect()) == [1, 2, 3, 4, 7]
 
 
+def test_unclosed_elements_do_not_swallow_the_page():
+    prose = "This is the text of the page, and it is long enough to be read as the main part of it by all of the rules."
+    head = "<html><head><meta charset=utf-8><title>Name</title><script>if (a < b) '<p>'</script>"
+    for page in (f"{head}<body><article><p>{prose}</article>", f"{head}<article><p>{prose}</article>",
+                 f"{head}</head><body><article><button>More<p>{prose}</p><button>Less</button></article>",
+                 f"{head}</head><body><article><svg><p>{prose}</article>"):
+        assert prose in main_text(page) and "Name" not in main_text(page)
+    assert main_text(f"<body><article><script>{prose}") == main_text(f"<body><article><!-- {prose}") == ""
+
+
 def test_every_close_pair_of_a_large_template_family_is_found(spark):
     # Invented pages: all share 304 words, which alone do not make them similar enough; 2i and 2i + 1 share 22 more.
     words = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
