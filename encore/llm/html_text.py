@@ -121,19 +121,32 @@ def _beside(name: str, attributes: str, region: int) -> bool:
     return not words.isdisjoint(SIDE_NAMES)
 
 
-def first_pass(block: Block) -> bool | None:
+def stop_word_density(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+
+
+def in_known_language(found: list[Block]) -> bool:
+    """Whether the long blocks of a page, links aside, have stop words to judge them by."""
+    long = [b.text for b in found if len(b.text) >= SHORT_CHARS and b.link_chars <= LINKS_HIGH * len(b.text)]
+    return not long or any(stop_word_density(t) >= STOP_WORDS_HIGH for t in long) or stop_word_density(" ".join(long)) >= STOP_WORDS_LOW
+
+
+def first_pass(block: Block, known_language: bool = True) -> bool | None:
     """Whether a block is main text by its own measures; None where they do not decide.
 
     Many links decide against a block.  A long block is main text if it has many stop
     words, and not if it has few, unless it stands in an article: lists of names or
-    numbers occur there too.  Short blocks stay open.
+    numbers occur there too.  Short blocks stay open.  On a page in a language without
+    known stop words, every long block without many links is main text.
     """
     if block.link_chars > LINKS_HIGH * len(block.text):
         return False
     if len(block.text) < SHORT_CHARS:
         return None
-    words = block.text.lower().split()
-    density = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+    if not known_language:
+        return True
+    density = stop_word_density(block.text)
     if density >= STOP_WORDS_HIGH:
         return True
     return False if density < STOP_WORDS_LOW and not block.main else None
@@ -148,7 +161,8 @@ def main_text(page: str) -> str:
     article is kept and other text is not.
     """
     found = blocks(page)
-    labels = [first_pass(b) for b in found]
+    known = in_known_language(found)
+    labels = [first_pass(b, known) for b in found]
     nearest: list[tuple[float, bool]] = [(float("inf"), b.main) for b in found]
     for order in (range(len(found)), reversed(range(len(found)))):
         last: dict[int, int] = {}

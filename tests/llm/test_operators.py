@@ -144,6 +144,15 @@ def test_unclosed_elements_do_not_swallow_the_page():
     assert main_text(f"<body><article><script>{prose}") == main_text(f"<body><article><!-- {prose}") == ""
 
 
+def test_pages_in_other_languages_keep_their_text():
+    # Made-up pages in Polish and Chinese.
+    polish = "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy rynku, żeby wspólnie obejrzeć nową wystawę fotografii."
+    chinese = "昨天晚上,小镇的居民聚集在广场上,一起观看新的摄影展览。" * 4
+    for text in (polish, chinese):
+        page = f"<body><div><a href=/>{text}</a></div><div><p>{text}</p></div></body>"
+        assert main_text(page) == text
+
+
 def test_every_close_pair_of_a_large_template_family_is_found(spark):
     # Invented pages: all share 304 words, which alone do not make them similar enough; 2i and 2i + 1 share 22 more.
     words = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
