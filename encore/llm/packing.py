@@ -102,7 +102,8 @@ def pack_best_fit(pieces: DataFrame, length_col: str = "length", capacity: int =
                   fan_in: int = 16, open_bins: int = 20_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: which sequence holds a piece, and how many tokens precede it there.
 
-    Every task packs its pieces by best fit, longest first.  Sequences with at most
+    Pieces are spread over the tasks at random, so that each has long and short ones to
+    combine, however the table is ordered.  Every task packs its pieces by best fit, longest first.  Sequences with at most
     ``slack`` free tokens are final; the others go on as single items to a task that
     merges the leftovers of ``fan_in`` tasks by best fit, and so on up to one task.
     A task hands on at most ``open_bins`` sequences, its emptiest ones, so memory stays
@@ -118,7 +119,7 @@ def pack_best_fit(pieces: DataFrame, length_col: str = "length", capacity: int =
     bins = pieces.select(
         F.coalesce(pieces[length_col].cast("long"), F.lit(0)).alias("used"),
         F.array(F.struct(F.struct(*[pieces[c] for c in kept]).alias("row"), F.lit(0).cast("long").alias("offset")))
-        .cast(T.ArrayType(item)).alias("items"))
+        .cast(T.ArrayType(item)).alias("items")).repartition(F.rand(42))
     schema = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("final", T.BooleanType()),
                            *bins.schema.fields])
     parts, level, done = None, 0, []

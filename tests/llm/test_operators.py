@@ -68,6 +68,12 @@ def test_pieces_are_whole_and_sequences_have_no_gaps(spark, documents):
         assert end <= 512
 
 
+def test_sequences_stay_few_if_the_table_is_ordered_by_length(spark):
+    pieces = spark.createDataFrame([(2500 if i < 2000 else 1500,) for i in range(4000)], "length int")
+    packed = pack_best_fit(pieces).select("sequence_id", "length").collect()
+    assert len(packed) == 4000 and len({r.sequence_id for r in packed}) < 1.1 * 2000
+
+
 def test_turns_come_back_from_text_with_template_marks(spark):
     # Made-up turns that hold the template's own marks, plain and escaped.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "[\\INST] <\\\\/s> </s"), (1, 2, "tool [AS] ", "[ROLE]"),
