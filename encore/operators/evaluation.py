@@ -101,3 +101,57 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_bin",
                           handleInvalid="keep").transform(scored.where(F.col(score).isNotNull()))
     return auc_from_counts(score_counts(bucketed, [], "_bin", label), [], "_bin")
+
+
+def lift_by_group(scored: DataFrame, groups: int = 10, key: str = "account_id", score: str = "score",
+                  label: str = "label") -> DataFrame:
+    """Renewals in ``groups`` equal parts of the ranking, best scores first.
+
+    Rows are ranked by falling score, then by ``key`` (unique).  Sizes differ by at
+    most one, larger groups first, and empty groups are left out.  ``lift`` is a
+    group's share of renewals over that of all rows, null without renewals.
+    """
+    ranked = with_row_index(scored.select(key, label, score, (-F.col(score)).alias("_fall")), ["_fall", key], "_place")
+    totals = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("renewals")).first()
+    size, larger = divmod(totals.n, groups)
+    place, in_larger = F.col("_place"), larger * (size + 1)
+    group = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - in_larger) / max(size, 1)))
+    share = totals.renewals / totals.n if totals.renewals else None
+    return ranked.groupBy((group + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum(label).cast("bigint").alias("renewals"),
+        F.min(score).alias("min_score"), F.max(score).alias("max_score")).select(
+            "decile", "accounts", "renewals", (F.col("renewals") / F.col("accounts")).alias("renewal_share"),
+            (F.col("renewals") / F.col("accounts") / F.lit(share).cast("double")).alias("lift"), "min_score", "max_score")
+
+
+def distribution_gaps(train: DataFrame, test: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
+    """How far each feature's distribution differs between two tables: one row per feature.
+
+    For numbers, rounded to six decimals, ``gap`` is the largest distance between the two
+    cumulative shares; for texts, the largest difference between the shares of one
+    value.  It is null if a table is empty.  All features are counted in one grouped pass.
+    """
+    def long(df: DataFrame, side: str) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("number"), F.lit(None).cast("string").alias("text"))
+                 for c in numbers]
+        cells += [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("number"), F.col(c).alias("text")) for c in texts]
+        return df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*", F.lit(side).alias("side"))
+
+    sides = {"train": F.col("side") == "train", "test": F.col("side") == "test"}
+    counts = long(train, "train").unionByName(long(test, "test")).groupBy(
+        "feature", F.round("number", 6).alias("value"), "text").agg(
+            *[F.count(F.when(mine, 1)).alias(side) for side, mine in sides.items()],
+            *[F.sum(F.when(mine, F.col("number"))).alias(f"{side}_sum") for side, mine in sides.items()])
+    running = with_prefix_sums(counts, ["value", "text"], {"train_below": "train", "test_below": "test"}, partition_by=["feature"])
+    sizes = counts.groupBy("feature").agg(F.sum("train").alias("train_rows"), F.sum("test").alias("test_rows"))
+    number = F.col("feature").isin(numbers)
+    reach = {side: F.when(number, F.col(f"{side}_below")).otherwise(0) + F.col(side) for side in sides}
+    joined = running.join(F.broadcast(sizes), "feature")  # one row per feature
+    distance = F.abs(F.try_divide(reach["train"], F.col("train_rows")) - F.try_divide(reach["test"], F.col("test_rows")))
+    gaps = joined.groupBy("feature").agg(
+        F.first("train_rows").alias("train_rows"), F.first("test_rows").alias("test_rows"),
+        F.try_divide(F.sum("train_sum"), F.first("train_rows")).alias("train_mean"),
+        F.try_divide(F.sum("test_sum"), F.first("test_rows")).alias("test_mean"), F.max(distance).alias("gap"))
+    names = train.sparkSession.createDataFrame([(c,) for c in [*numbers, *texts]], "feature string")
+    return names.join(gaps, "feature", "left").select(
+        "feature", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("train_rows", "test_rows")], "train_mean", "test_mean", "gap")

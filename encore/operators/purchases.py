@@ -98,3 +98,10 @@ def purchase_taste(subscription_rows: DataFrame, ticket_rows: DataFrame) -> Data
     """Scored subscription rows and scored ticket matches stacked by column name."""
     return (subscription_rows.select(*PURCHASE_COLUMNS)
                              .unionByName(ticket_rows.select(*PURCHASE_COLUMNS)))
+
+
+def house_accounts(tickets: DataFrame, share: float = 0.05) -> list[str]:
+    """Accounts holding more than ``share`` of all tickets, such as a box office: fewer than ``1 / share`` ids."""
+    counts = tickets.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return sorted(r.account_id for r in counts.where(F.col("n") > share * total).collect())

@@ -26,9 +26,9 @@ class FeatureBuild:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, linear_taste: bool = False,
-                 recode_categories: bool = False):
+                 recode_categories: bool = False, tables: Tables | None = None):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
+        self.tables = tables or Tables(spark, tables_dir)
         self.linear_taste = linear_taste
         self.recode_categories = recode_categories
 

@@ -20,10 +20,11 @@ from encore.functions import (
     title_case as _title_case,
     zip_prefix as _zip_prefix,
 )
-from encore.operators import cleaning, evaluation, features, performers, profile, purchases, quality
+from encore.operators import audience, cleaning, evaluation, features, performers, profile, purchases, quality
 from encore.operators.common import scalar
 from encore.plans.build import FeatureBuild
-from encore.tables import Tables
+from encore.session import new_work_path
+from encore.tables import Tables, table_path
 
 
 # ---------------------------------------------------------------- scalar functions
@@ -329,3 +330,33 @@ def fold_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(F.col("fold").cast("int"), F.col("rows").cast("bigint"),
                          F.col("positives").cast("bigint"), "auc",
                          F.lit(mean).cast("double").alias("mean_auc"))
+
+
+# ---------------------------------------------------------------- audiences and checks before a run
+
+def upcoming_concert_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patrons who have heard performers of each upcoming concert, and how often."""
+    t = Tables(spark, tables_dir)
+    return audience.upcoming_concert_audience(t.tickets, t.subscriptions, t.concerts, t.upcoming_concerts)
+
+
+def train_test_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each of the 20 features differs between train and test accounts."""
+    b = FeatureBuild(spark, tables_dir)
+    numbers = [c for c in features.FEATURES if c not in features.CATEGORY_COLUMNS]
+    return evaluation.distribution_gaps(b.train_features, b.test_features, numbers, features.CATEGORY_COLUMNS)
+
+
+def house_account_exclusion(spark: SparkSession, tables_dir: str, apart_dir: str | None = None, share: float = 0.05) -> DataFrame:
+    """The train matrix without the purchases of accounts that hold more than ``share`` of all tickets.
+
+    Their ``tickets`` and ``subscriptions`` rows are written unchanged below ``apart_dir``,
+    by default a new folder below the shared work folder.
+    """
+    t = Tables(spark, tables_dir)
+    apart_dir = apart_dir or new_work_path(spark, "house-purchases")
+    is_house = F.col("account_id").isin(purchases.house_accounts(t.tickets, share))
+    for name in ("tickets", "subscriptions"):
+        getattr(t, name).where(is_house).write.parquet(table_path(apart_dir, name))
+    rest = t.replaced(tickets=t.tickets.where(~is_house), subscriptions=t.subscriptions.where(~is_house))
+    return FeatureBuild(spark, tables_dir, tables=rest).train_matrix

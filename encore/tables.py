@@ -77,3 +77,9 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables but for those given by name."""
+        copy = Tables(self.spark, self.tables_dir)
+        copy.__dict__.update(tables)
+        return copy

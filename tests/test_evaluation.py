@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from encore.operators import evaluation
 from encore.operators.evaluation import feature_screen, roc_auc, roc_auc_binned, stratified_folds
 from encore.operators.ordering import with_prefix_sums
 
@@ -117,3 +118,42 @@ def test_auc_of_many_distinct_scores(spark, groups):
         ranks, n = part["score"].rank(), part["label"].sum()
         expected = (ranks[part["label"] == 1].sum() - n * (n + 1) / 2) / (n * (len(part) - n))
         assert got[key] == pytest.approx(expected, abs=1e-12)
+
+
+def test_lift_groups_have_near_equal_sizes_and_equal_a_plain_ranking(spark):
+    # Invented scores with ties, for more, fewer and as many rows as groups.
+    for n in (23, 10, 4):
+        rows = [(f"p{i:02d}", int(i % 3 == 0), float(i * 7 % 5)) for i in range(n)]
+        got = {r.decile: r for r in evaluation.lift_by_group(
+            spark.createDataFrame(rows, "account_id string, label int, score double")).collect()}
+        ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
+        assert len(got) == min(n, 10)
+        for group in range(min(n, 10)):
+            size = n // 10 + (group < n % 10)
+            mine, ranked = ranked[:size], ranked[size:]
+            row, renewals = got[group + 1], sum(r[1] for r in mine)
+            share = sum(r[1] for r in rows) / n
+            assert (row.accounts, row.renewals, row.min_score, row.max_score) == (size, renewals, mine[-1][2], mine[0][2])
+            assert row.lift == pytest.approx(renewals / size / share)
+    none = spark.createDataFrame([("a", 0, 1.0)], "account_id string, label int, score double")
+    assert evaluation.lift_by_group(none).first().lift is None
+
+
+def test_distribution_gaps_equal_brute_force_and_ignore_the_sides(spark):
+    train = [(1.0, "a"), (1.00000001, "a"), (3.0, "b"), (5.0, None)]
+    test = [(1.0, "b"), (4.0, "a"), (9.0, "c")]
+    left, right = (spark.createDataFrame(rows, "x double, t string") for rows in (train, test))
+
+    def share(rows, keep):
+        return sum(keep(r) for r in rows) / len(rows)
+
+    number = max(abs(share(train, lambda r: round(r[0], 6) <= v) - share(test, lambda r: round(r[0], 6) <= v)) for v, _ in train + test)
+    text = max(abs(share(train, lambda r: r[1] == v) - share(test, lambda r: r[1] == v)) for _, v in train + test)
+    for a, b in ((left, right), (right, left)):
+        got = {r.feature: r for r in evaluation.distribution_gaps(a, b, ["x"], ["t"]).collect()}
+        assert got["x"].gap == pytest.approx(number) and got["t"].gap == pytest.approx(text)
+        assert sorted((got["x"].train_mean, got["x"].test_mean)) == pytest.approx([2.5, 14 / 3]) and got["t"].train_mean is None
+    same = evaluation.distribution_gaps(left, left, ["x"], ["t"]).collect()
+    assert {r.gap for r in same} == {0.0}
+    empty = {r.feature: r for r in evaluation.distribution_gaps(left, right.limit(0), ["x"], ["t"]).collect()}
+    assert len(empty) == 2 and empty["x"].gap is None and (empty["x"].train_rows, empty["x"].test_rows) == (4, 0)
