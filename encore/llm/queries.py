@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from encore.llm.byte_bpe import encode_and_decode
 from encore.llm.html_text import extract_text
+from encore.llm.importance import resample_towards
+from encore.llm.language import fit_languages, predict_languages
 from encore.llm.near_duplicates import near_duplicate_classes
 from encore.llm.packing import pack_best_fit, token_pieces
 from encore.llm.quality import MEASURES, judge_documents, measure_texts
@@ -20,6 +22,7 @@ from encore.llm.sharding import shard_by_size
 from encore.llm.token_counts import count_tokens
 from encore.llm.top_products import top_products
 from encore.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from encore.llm.vector_codes import code_vectors
 from encore.session import ensure_checkpoint_dir
 
 # How byte-level rank files split a text before merging.
@@ -118,3 +121,20 @@ def section_token_counts(spark: SparkSession, tables_dir: str, tokenizers: str |
     """Byte-level tokens of every document by line."""
     return count_tokens(table(spark, tables_dir, "documents"), ["text"],
                         tokenizer_file("byte_bpe_50k.tiktoken", tokenizers), SPLIT_PATTERN, ["doc_id"])
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight by how much its words resemble the benchmark, and the tenth that is drawn."""
+    return resample_towards(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language that every document's text is written in, learnt from those not held out."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    model = fit_languages(documents.where(~held_out()))
+    return predict_languages(documents, model, keep=["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with the squared error of its code."""
+    return code_vectors(table(spark, tables_dir, "embeddings"))
