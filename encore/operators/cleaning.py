@@ -78,6 +78,14 @@ def ticket_price_mean(tickets: DataFrame):
     return scalar(tickets.select(F.avg(price_level_number(F.col("price_level")))))
 
 
+def ticket_totals(tickets: DataFrame) -> DataFrame:
+    """Rows, seats and readable price levels by season, set and venue: all that fill values need from the tickets."""
+    level = price_level_number(F.col("price_level"))
+    return tickets.groupBy("season", "set", "location").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("no_seats").alias("s_no_seats"), F.count("no_seats").alias("c_no_seats"),
+        F.sum(level).alias("s_price_level"), F.count(level).alias("c_price_level"))
+
+
 def clean_tickets(tickets: DataFrame, price_mean: float | None = None) -> DataFrame:
     """Price-level text to a number, gaps filled with the mean over all tickets.
 

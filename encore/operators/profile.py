@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.cleaning import recode_location
 from encore.operators.common import scalar
-from encore.operators.purchases import PURCHASE_COLUMNS
+from encore.operators.purchases import PURCHASE_COLUMNS, join_ticket_concerts
 
 MODE_TEXT = ["package", "section", "multiple_subs"]
 MEAN_COLUMNS = ["no_seats", "price_level", "subscription_tier"]
@@ -49,30 +49,59 @@ def _most_frequent(counts: DataFrame, value: str):
                         .orderBy(F.desc("n"), F.asc(value)).limit(1).select(value))
 
 
-def fill_values(purchases: DataFrame, centroids: DataFrame) -> FillValues:
-    """Means of seats, price and tier and the most frequent coordinates over all purchase rows.
+def venue_totals(purchases: DataFrame) -> DataFrame:
+    """Rows, and sums and counts of seats, price and tier, by town: a table the size of the venue list."""
+    return (purchases.groupBy(recode_location(F.col("location")).alias("location"))
+                     .agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s_{c}") for c in MEAN_COLUMNS],
+                          *[F.count(c).alias(f"c_{c}") for c in MEAN_COLUMNS]))
 
-    Purchases are first reduced to one row per venue (a partial aggregate), so
-    the coordinate lookup and the modes run on a table the size of the venue list.
-    """
-    per_venue = (purchases.withColumn("location", recode_location(F.col("location")))
-                          .groupBy("location")
-                          .agg(F.count(F.lit(1)).alias("n"),
-                               *[F.sum(c).alias(f"s_{c}") for c in MEAN_COLUMNS],
-                               *[F.count(c).alias(f"c_{c}") for c in MEAN_COLUMNS]))
+
+def ticket_venue_totals(ticket_totals: DataFrame, concerts: DataFrame, price_mean: float | None) -> DataFrame:
+    """``venue_totals`` of the ticket matches, from the totals of all tickets by programme."""
+    gaps = F.lit(0) if price_mean is None else F.col("n") - F.col("c_price_level")
+    matched = join_ticket_concerts(ticket_totals, concerts, carry=())
+    return matched.select(
+        recode_location(F.col("location")).alias("location"), "n", "s_no_seats",
+        (F.coalesce("s_price_level", F.lit(0.0)) + gaps * (price_mean or 0.0)).alias("s_price_level"), F.lit(0.0).alias("s_subscription_tier"),
+        "c_no_seats", (F.col("c_price_level") + gaps).alias("c_price_level"), F.col("n").alias("c_subscription_tier"))
+
+
+def fill_values(venues: DataFrame, centroids: DataFrame) -> FillValues:
+    """Means of seats, price and tier and the most frequent coordinates over all purchase rows, from ``venue_totals``."""
     towns = centroids.select(F.col("city").alias("_town"), "lat", "long")
-    venues = per_venue.join(towns, per_venue["location"] == towns["_town"], "left").cache()
+    venues = venues.join(towns, venues["location"] == towns["_town"], "left").cache()
     try:
-        means = venues.agg(*[(F.sum(f"s_{c}") / F.sum(f"c_{c}")).alias(c) for c in MEAN_COLUMNS]).first()
+        means = venues.agg(*[F.try_divide(F.sum(f"s_{c}"), F.sum(f"c_{c}")).alias(c) for c in MEAN_COLUMNS]).first()
         return FillValues(means["no_seats"], means["price_level"], means["subscription_tier"],
                           _most_frequent(venues, "lat"), _most_frequent(venues, "long"))
     finally:
         venues.unpersist()
 
 
+def purchase_counts(subscriptions: DataFrame, tickets: DataFrame, concerts: DataFrame) -> DataFrame:
+    """Subscriptions and ticket-programme matches per account; only keys are read."""
+    matches = join_ticket_concerts(tickets.select("account_id", "season", "set", "location"), concerts, carry=())
+    return (subscriptions.select("account_id").unionByName(matches.select("account_id"))
+                         .groupBy("account_id").agg(F.count(F.lit(1)).alias("purchase_count")))
+
+
+def purchase_means(purchases: DataFrame, fills: FillValues) -> DataFrame:
+    """Mean seats, price and tier per account, gaps filled first."""
+    return purchases.groupBy("account_id").agg(
+        *[F.avg(F.coalesce(F.col(c), F.lit(getattr(fills, c)).cast("double"))).alias(c) for c in MEAN_COLUMNS])
+
+
+def purchase_modes(purchases: DataFrame, centroids: DataFrame, fills: FillValues) -> DataFrame:
+    """Most frequent package, section, multiple flag and venue coordinates per account."""
+    return geocode(purchases, centroids).groupBy("account_id").agg(
+        *[F.mode(F.coalesce(F.col(c), F.lit("None")), deterministic=True).alias(c) for c in MODE_TEXT],
+        *[F.mode(F.coalesce(F.col(c), F.lit(getattr(fills, c)).cast("double")), deterministic=True).alias(f"{c}_sub")
+          for c in ("lat", "long")])
+
+
 def purchase_coordinates(purchases: DataFrame, centroids: DataFrame, fills: FillValues | None = None) -> DataFrame:
     """Every purchase row with its recoded venue and coordinates, gaps filled by the modes."""
-    fills = fills or fill_values(purchases, centroids)
+    fills = fills or fill_values(venue_totals(purchases), centroids)
     located = geocode(purchases, centroids)
     return located.select(
         "account_id", "location",
@@ -118,7 +147,7 @@ def account_profile(subscriptions: DataFrame, ticket_rows: DataFrame, key_taste:
     join is needed; a key with ``k`` rows adds ``k*k*T`` (``k*T`` if linear).
     """
     purchases = subscription_purchases(subscriptions).unionByName(ticket_rows.select(*PURCHASE_COLUMNS))
-    fills = fills or fill_values(purchases, centroids)
+    fills = fills or fill_values(venue_totals(purchases), centroids)
     located = geocode(purchases, centroids)
     rows = located.select(
         "account_id", F.lit(1).alias("_row"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning, features, performers, profile, purchases
+from encore.operators.common import scalar
 from encore.session import new_work_path
 from encore.tables import Tables
 
@@ -49,7 +50,16 @@ class FeatureBuild:
 
     @cached_property
     def clean_tickets(self) -> DataFrame:
-        return cleaning.clean_tickets(self.tables.tickets)
+        return cleaning.clean_tickets(self.tables.tickets, self.ticket_price_mean)
+
+    @cached_property
+    def ticket_totals(self) -> DataFrame:
+        """Tickets counted by programme, so that one pass over them gives every fill value."""
+        return self._written(cleaning.ticket_totals(self.tables.tickets), "ticket-totals")
+
+    @cached_property
+    def ticket_price_mean(self) -> float | None:
+        return scalar(self.ticket_totals.select(F.try_divide(F.sum("s_price_level"), F.sum("c_price_level"))))
 
     @cached_property
     def subscriptions(self) -> DataFrame:
@@ -58,7 +68,8 @@ class FeatureBuild:
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return cleaning.city_centroid(self.clean_zipcodes)
+        """Town coordinates, written once so that every reader gets the same means to the last bit."""
+        return self._written(cleaning.city_centroid(self.clean_zipcodes), "centroids")
 
     # programmes and taste
     @cached_property
@@ -97,7 +108,8 @@ class FeatureBuild:
 
     @cached_property
     def fills(self) -> profile.FillValues:
-        return profile.fill_values(self.purchase_rows, self.centroids)
+        tickets = profile.ticket_venue_totals(self.ticket_totals, self.tables.concerts, self.ticket_price_mean)
+        return profile.fill_values(profile.venue_totals(self.subscriptions).unionByName(tickets), self.centroids)
 
     @cached_property
     def profile(self) -> DataFrame:

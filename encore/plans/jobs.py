@@ -8,7 +8,7 @@ the scalar fill values they need, which are computed on the way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import (
@@ -21,7 +21,6 @@ from encore.functions import (
     zip_prefix as _zip_prefix,
 )
 from encore.operators import audience, cleaning, evaluation, features, performers, profile, purchases, quality
-from encore.operators.common import scalar
 from encore.plans.build import FeatureBuild
 from encore.session import new_work_path
 from encore.tables import Tables, table_path
@@ -216,17 +215,20 @@ def account_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase rows per patron."""
-    return FeatureBuild(spark, tables_dir).profile.select("account_id", "purchase_count")
+    t = Tables(spark, tables_dir)
+    return profile.purchase_counts(t.subscriptions, t.tickets, t.concerts)
 
 
 def purchase_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean seats, price level and tier per patron, after whole-table mean fills."""
-    return FeatureBuild(spark, tables_dir).profile.select("account_id", *profile.MEAN_COLUMNS)
+    b = FeatureBuild(spark, tables_dir)
+    return profile.purchase_means(b.purchase_rows, b.fills)
 
 
 def purchase_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usual package, section, multiple flag and venue coordinates per patron."""
-    return FeatureBuild(spark, tables_dir).profile.select("account_id", *profile.MODE_TEXT, "lat_sub", "long_sub")
+    b = FeatureBuild(spark, tables_dir)
+    return profile.purchase_modes(b.purchase_rows, b.centroids, b.fills)
 
 
 # ---------------------------------------------------------------- features
@@ -324,12 +326,9 @@ def fold_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     folds = evaluation.stratified_folds(b.train_spine, k=5).select("account_id", "fold")
     scored = b.donation_scores().join(folds, "account_id")
     per_fold = evaluation.roc_auc(scored, "score", "label", groups=["fold"])
-    counts = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"))
-    joined = per_fold.join(counts, "fold")
-    mean = scalar(joined.agg(F.avg("auc")))
-    return joined.select(F.col("fold").cast("int"), F.col("rows").cast("bigint"),
-                         F.col("positives").cast("bigint"), "auc",
-                         F.lit(mean).cast("double").alias("mean_auc"))
+    # The window covers one row per fold.
+    return per_fold.select(F.col("fold").cast("int"), (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "auc",
+                           F.avg("auc").over(Window.partitionBy(F.lit(0))).alias("mean_auc"))
 
 
 # ---------------------------------------------------------------- audiences and checks before a run
