@@ -22,17 +22,18 @@ sont sur un une vous
 al como con del el era ella ellos eran esta este las lo los más no para pero por se su sus también una y
 """.split())
 
-# Elements whose text is no prose, with everything inside them.  Only comments, scripts and styles run to the
-# page's end if nothing closes them.  A head that nothing closes ends before the first element that cannot stand in it.
+# Comments and elements whose text is no prose, with everything inside them.  Only comments, scripts and styles run to
+# the page's end if nothing closes them.
 UNREAD = re.compile(r"""
     <!--.*?(?:-->|\Z)
     | <(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <head\b[^>]*>(?:[^<]++|<!--.*?-->|<(?P<code>script|style)\b[^>]*>.*?</(?P=code)\s*>|<(?!/head\b|body\b))*+</head\s*>
-    | <head\b[^>]*>(?:\s++|<!--.*?-->|<(?P<part>script|style|title|noscript|template)\b[^>]*>.*?</(?P=part)\s*>
-                     |<(?:base|link|meta)\b[^>]*>)*+
     | <(?P<flat>noscript|iframe|select|textarea|button)\b[^>]*>[^<]*+(?:<(?!/?(?P=flat)\b)[^<]*+)*+</(?P=flat)\s*>
-    | <(?P<deep>template|svg|math|object)\b[^>]*>.*?</(?P=deep)\s*>
-    | <![^>]*> | <\?[^>]*>""", re.I | re.S | re.X)
+    | <![^<>]*> | <\?[^<>]*>""", re.I | re.S | re.X)
+# A head that nothing closes ends before the first element that cannot stand in it.
+HEAD = re.compile(r"""<head\b[^<>]*>(?:
+    (?:[^<]++|<(?!/head\b|body\b))*+</head\s*>
+    | (?:\s++|<title\b[^<>]*>[^<]*+</title\s*>|<(?:base|link|meta)\b[^<>]*>)*+)""", re.I | re.X)
+DRAWINGS = re.compile(r"<(/?)(template|svg|math|object)\b[^<>]*>", re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)[^<>]*>")
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -47,6 +48,13 @@ cookie cookies disqus footer login menu modal nav navbar navigation newsletter n
 popup promo promoted recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget complementary contentinfo search""".split())
 
+# Of these, the names of places that hold articles of their own.
+OTHER_ARTICLES = frozenset("comment comments disqus promoted recommended related replies sponsored".split())
+# Words that make a class name speak of the page, as in has-sidebar or comments-open, and not of the element.
+STATE_WORDS = frozenset("has with without no is not open closed enabled disabled page layout".split())
+
+CERTAIN = 2
+
 SHORT_CHARS = 70
 LINKS_HIGH = 0.5
 STOP_WORDS_HIGH = 0.2
@@ -65,13 +73,54 @@ class Block:
     region: int  # number of that element, 0 outside
 
 
+def without_drawings(page: str) -> str:
+    """The page without templates, drawings, formulas and embedded objects, each up to its next closing tag.
+
+    Where nothing closes one, only its tag is no text.
+    """
+    tags = list(DRAWINGS.finditer(page))
+    if not tags:
+        return page
+    closed: dict[str, int] = {}
+    ends = []
+    for tag in reversed(tags):
+        if tag[1]:
+            closed[tag[2].lower()] = tag.end()
+        ends.append(0 if tag[1] else closed.get(tag[2].lower(), 0))
+    kept, at = [], 0
+    for tag, end in zip(tags, reversed(ends), strict=True):
+        if end and tag.start() >= at:
+            kept.append(page[at:tag.start()])
+            at = end
+    return " ".join([*kept, page[at:]])
+
+
+def page_forms(page: str) -> set[int]:
+    """Where the forms begin that hold the page itself: an article or main element, or more than half of the page."""
+    found, held = set(), None
+    for tag in re.finditer(r"<(/?)(form|article|main)\b", page, re.I):
+        if tag[2].lower() != "form":
+            if held is not None:
+                found.add(held)
+        elif tag[1]:
+            if held is not None and 2 * (tag.start() - held) > len(page):
+                found.add(held)
+            held = None
+        elif held is None:  # forms do not nest
+            held = tag.start()
+    if held is not None and 2 * (len(page) - held) > len(page):
+        found.add(held)
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """Blocks of a page in order, without those in elements beside the main text, such as menus and comments."""
-    page = UNREAD.sub(" ", page)
+    page = without_drawings(HEAD.sub(" ", UNREAD.sub(" ", page), count=1))
+    own_forms = page_forms(page)
     found: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    stack: list[tuple[str, bool, int]] = []  # open containers: name, whether beside the main text, region
+    stack: list[tuple[str, int, int]] = []  # open containers: name, whether beside the main text, region
     in_link = False
     regions = at = 0
 
@@ -103,22 +152,33 @@ def blocks(page: str) -> list[Block]:
             elif name in CONTAINERS and not attributes.endswith("/"):
                 side, region = (stack[-1][1], stack[-1][2]) if stack else (False, 0)
                 if name in ("article", "main"):
+                    # The page's first is its main text, whatever the classes around it say.
+                    side = side if regions or side == CERTAIN else False
                     regions += 1
                     region = regions
-                stack.append((name, side or _beside(name, attributes, region), region))
+                beside = False if tag.start() in own_forms else _beside(name, attributes, region)
+                stack.append((name, max(side, beside), region))
     parts.append(page[at:])
     close()
     return found
 
 
-def _beside(name: str, attributes: str, region: int) -> bool:
-    """Whether a container holds text beside the main one, by its element, names or visibility."""
+def _beside(name: str, attributes: str, region: int) -> int:
+    """Whether a container holds text beside the main one, by its element, names or visibility; ``CERTAIN`` if no article in it counts."""
     if name in SIDE_ELEMENTS or name == "header" and not region or HIDDEN.search(attributes):
-        return True
+        return CERTAIN
     if name in ("article", "main", "body"):
         return False
-    words = {w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())}
-    return not words.isdisjoint(SIDE_NAMES)
+    names = [n for m in ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()]
+    return max((_names_side_text(re.split(r"[^a-z]+", n)) for n in names), default=False)
+
+
+def _names_side_text(words: list[str]) -> int:
+    """Whether a class name such as comments, site-footer or cookie-notice names text beside the main one."""
+    ends = {words[0], words[-1]}
+    if ends.isdisjoint(SIDE_NAMES) or not STATE_WORDS.isdisjoint(words):
+        return False
+    return True if ends.isdisjoint(OTHER_ARTICLES) else CERTAIN
 
 
 def stop_word_density(text: str) -> float:

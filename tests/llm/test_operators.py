@@ -1,6 +1,7 @@
 """Corpus operators on small invented rows: nulls, empty and repeated texts, empty tables and clashing column names."""
 
 import hashlib
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,8 +71,18 @@ def test_pieces_are_whole_and_sequences_have_no_gaps(spark, documents):
 
 def test_sequences_stay_few_if_the_table_is_ordered_by_length(spark):
     pieces = spark.createDataFrame([(2500 if i < 2000 else 1500,) for i in range(4000)], "length int")
-    packed = pack_best_fit(pieces).select("sequence_id", "length").collect()
-    assert len(packed) == 4000 and len({r.sequence_id for r in packed}) < 1.1 * 2000
+    for block in (100_000, 300):
+        packed = pack_best_fit(pieces, block=block).select("sequence_id", "length").collect()
+        assert len(packed) == 4000 and len({r.sequence_id for r in packed}) < 1.1 * 2000
+
+
+def test_packing_ends_where_nothing_fits_together_and_on_empty_tables(spark, documents):
+    pieces = spark.createDataFrame([(3000,)] * 500 + [(None,), (9000,)], "length int")
+    packed = pack_best_fit(pieces, block=100).collect()
+    assert len(packed) == 502 and len({r.sequence_id for r in packed}) == 501
+    assert pack_best_fit(pieces.limit(0)).count() == 0
+    none = token_pieces(documents.limit(0), "text", tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    assert pack_best_fit(none).count() == 0
 
 
 def test_turns_come_back_from_text_with_template_marks(spark):
@@ -150,6 +161,26 @@ def test_unclosed_elements_do_not_swallow_the_page():
     assert main_text(f"<body><article><script>{prose}") == main_text(f"<body><article><!-- {prose}") == ""
 
 
+def test_containers_of_the_whole_page_do_not_hide_it():
+    # Made-up layouts.
+    prose = "This is the text of the page, and it is long enough to be read as the main part of it by all of the rules."
+    aside = "<div class=sidebar><p>This is what stands beside it, and it is of no use to the reader of the page.</div>"
+    comments = "<div id=comments><article><p>I was the first to read it and it was worth the time that it took.</article></div>"
+    for page in (f'<div class="content has-sidebar"><article><p>{prose}</article>{aside}</div>', f'<div class="post comments-open"><p>{prose}</p>{comments}</div>',
+                 f'<form id=aspnetForm action="/"><div><p>{prose}</div>{aside}</form>', f'<div id="search-results-page"><main><p>{prose}</main></div>{aside}',
+                 f'<div class="search"><main><p>{prose}</main>{comments}</div>',
+                 f'<article><p>{prose}</article><form><p>It is the form in which you write to us if you want to.</form>{comments}'):
+        assert main_text(f"<html><body>{page}</body></html>") == prose
+
+
+@pytest.mark.parametrize("tag", ["svg", "object", "template", "head", "form", "button"])
+def test_many_unclosed_tags_take_no_more_than_their_length(tag):
+    prose = "This is the text of the page, and it is long enough to be read as the main part of it by all of the rules."
+    start = time.process_time()
+    assert main_text(f"<body><article><p>{prose}</article>{f'<{tag}>' * 40_000}") == prose
+    assert time.process_time() - start < 1
+
+
 def test_pages_in_other_languages_keep_their_text():
     # Made-up pages in Polish and Chinese.
     polish = "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy rynku, żeby wspólnie obejrzeć nową wystawę fotografii."
