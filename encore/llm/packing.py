@@ -18,6 +18,8 @@ from encore.llm.frames import arrow_type, learn, other_columns, slices
 from encore.session import ensure_checkpoint_dir
 
 CACHED_WORDS = 600_000
+# A round that leaves more than this share of its open sequences is the last.
+HARDLY_ANY = 0.98
 # A word of Latin letters, with or without one mark after it.
 PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+[.,]?").fullmatch
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as the characters from 256 on.
@@ -99,15 +101,14 @@ def token_pieces(df: DataFrame, text_col: str, tokenizer_json: str, end_id: int,
 
 
 def pack_best_fit(pieces: DataFrame, length_col: str = "length", capacity: int = 4096, slack: int = 8,
-                  fan_in: int = 16, open_bins: int = 20_000) -> DataFrame:
+                  block: int = 100_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: which sequence holds a piece, and how many tokens precede it there.
 
     Pieces are spread over the tasks at random, so that each has long and short ones to
-    combine, however the table is ordered.  Every task packs its pieces by best fit, longest first.  Sequences with at most
-    ``slack`` free tokens are final; the others go on as single items to a task that
-    merges the leftovers of ``fan_in`` tasks by best fit, and so on up to one task.
-    A task hands on at most ``open_bins`` sequences, its emptiest ones, so memory stays
-    bounded even where nothing fits together; the rest are final as they are.
+    combine, however the table is ordered.  Every task packs ``block`` pieces at a time by best fit, longest
+    first.  Sequences with at most ``slack`` free tokens are final; the others go on as single items
+    to the next round, in one task for every ``block`` of them.  Rounds end in a single task, or once a
+    round joins hardly any sequences, since what is left does not fit together.
 
     No piece is dropped or cut.  Pieces longer than ``capacity`` get a sequence of their
     own; a null length counts as 0.  Columns named ``sequence_id`` or ``offset`` are
@@ -119,46 +120,60 @@ def pack_best_fit(pieces: DataFrame, length_col: str = "length", capacity: int =
     bins = pieces.select(
         F.coalesce(pieces[length_col].cast("long"), F.lit(0)).alias("used"),
         F.array(F.struct(F.struct(*[pieces[c] for c in kept]).alias("row"), F.lit(0).cast("long").alias("offset")))
-        .cast(T.ArrayType(item)).alias("items")).repartition(F.rand(42))
+        .cast(T.ArrayType(item)).alias("items"))
     schema = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("final", T.BooleanType()),
                            *bins.schema.fields])
-    parts, level, done = None, 0, []
+    mixed_up, done, before, last = _at_random(bins), [], None, False
     while True:
-        last = parts == 1
-        packed = bins.mapInArrow(_packer(capacity, slack, open_bins, level, last), schema).checkpoint()
-        done.append(packed.where("final"))
-        if last:
+        packed = mixed_up.mapInArrow(_packer(capacity, slack, block, len(done)), schema).checkpoint()
+        left = packed.where("not final").count()
+        if last or not left or before and left > HARDLY_ANY * before:
+            done.append(packed)
             break
-        # A task's leftovers are few, so the next level needs far fewer tasks.
-        parts, level = -(-(parts or packed.rdd.getNumPartitions()) // fan_in), level + 1
-        bins = packed.where("not final").select("used", "items").repartition(parts)
+        done.append(packed.where("final"))
+        before, last = left, left <= block
+        mixed_up = _at_random(packed.where("not final").select("used", "items"), -(-left // block))
     packed = functools.reduce(DataFrame.unionAll, done)
     return packed.select("sequence_id", F.explode("items").alias("item")).select("item.row.*", "sequence_id", "item.offset")
 
 
-def _packer(capacity: int, slack: int, open_bins: int, level: int, last: bool):
-    """A task of one level: reads bins as items, best-fits them and yields the new bins."""
+def _at_random(bins: DataFrame, *tasks: int) -> DataFrame:
+    """Rows spread over the tasks, and ordered in each, at random."""
+    return bins.withColumn("draw", F.rand(42)).repartition(*tasks, "draw").sortWithinPartitions("draw").drop("draw")
+
+
+def _packer(capacity: int, slack: int, block: int, level: int):
+    """A task of one round: reads bins as items, best-fits a block at a time and yields the new bins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        used = table.column("used").to_numpy()
-        filled = best_fit(used, capacity)
-        free = capacity - np.array([used[members].sum() for members in filled])
-        final = (free <= slack) | last
-        if (~final).sum() > open_bins:
-            fullest = np.flatnonzero(~final)[np.argsort(free[~final], kind="stable")]
-            final[fullest[:len(fullest) - open_bins]] = True
-        items = table.column("items").combine_chunks()
-        first_id = (level << 56) | (TaskContext.get().partitionId() << 32)
-        for start in range(0, len(filled), 2_000):
-            yield _merged(filled[start:start + 2_000], used, items, final[start:start + 2_000], first_id + start)
+        next_id = (level << 56) | (TaskContext.get().partitionId() << 32)
+        for table in _blocks(batches, block):
+            used = table.column("used").to_numpy()
+            filled = best_fit(used, capacity)
+            final = capacity - np.array([used[members].sum() for members in filled]) <= slack
+            items = table.column("items").combine_chunks()
+            for start in range(0, len(filled), 2_000):
+                yield _merged(filled[start:start + 2_000], used, items, final[start:start + 2_000], next_id + start)
+            next_id += len(filled)
 
     return run
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The rows of all batches in tables of ``rows`` rows; the last may have fewer."""
+    held, n = [], 0
+    for batch in batches:
+        while n + batch.num_rows >= rows:
+            yield pa.Table.from_batches([*held, batch.slice(0, rows - n)]).combine_chunks()
+            batch = batch.slice(rows - n)
+            held, n = [], 0
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _merged(filled: list[list[int]], used: np.ndarray, items: pa.ListArray, final: np.ndarray,
             first_id: int) -> pa.RecordBatch:
     """Bins as rows: the items of each bin's members in order, their offsets moved to where the member lies."""
