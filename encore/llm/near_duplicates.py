@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from encore.llm.components import connected_components
 from encore.llm.frames import slices
 from encore.llm.shingles import HASH_BITS, shingles, text_of
-from encore.session import ensure_checkpoint_dir
+from encore.session import ensure_checkpoint_dir, new_work_path
 
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
 SAMPLES = BANDS * ROWS
-CELL = 6
 LEAST_WEIGHT = 0.8
 SHARES = 1000.0  # what a class counts for, shared among its texts
 
@@ -142,12 +141,11 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
 
     Signatures are cut into bands, and documents that agree in a band are candidates.
     In every bucket each document is compared with the bucket's centre, the document
-    that meets most others in all bands, and with the few of its random cell.  That links
-    most of a large bucket without comparing all its pairs.  Where it still holds
+    that meets most others in all bands.  That links most of a large bucket without
+    comparing all its pairs.  Where a bucket still holds
     several classes, the rarest shingles of its documents lead to every link that is left.
     Pairs whose whole signatures make a similarity of 0.8 very unlikely are left out;
-    every other link is verified on the whole texts.  Pairs that are linked to the same
-    centre need no look.
+    every other link is verified on the whole texts.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     source = documents.select(documents[id_col].alias("id"), documents[text_col].cast("string").alias("text"))
@@ -157,15 +155,16 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
         F.min_by(F.struct("id", "signature", "bands"), "id").alias("first")).select("text_key", "first.*").checkpoint()
 
     rows = _shared_buckets(texts).checkpoint()
-    starred = _likely(_centre_pairs(rows), texts).checkpoint()
-    links = _verified(starred, source, weight).checkpoint()
-    apart = _likely(_cell_pairs(rows, _nearest_centres(links)), texts).checkpoint()
-    links = links.unionAll(_verified(apart, source, weight)).checkpoint()
+    # Only texts that meet another are read again.
+    path = new_work_path(source.sparkSession, "met-texts")
+    source.join(rows.select("id").distinct(), "id", "left_semi").write.parquet(path)
+    met = source.sparkSession.read.parquet(path)
+    links = _verified(_likely(_centre_pairs(rows), texts), met, weight).checkpoint()
     classes = texts.select("text_key", "id").join(connected_components(links, "a", "b"), "id", "left").select(
         "text_key", "id", F.coalesce("component", "id").alias("class_id")).checkpoint()
     unsettled = _unsettled(rows, classes).checkpoint()
     if not unsettled.isEmpty():
-        late = _verified(_likely(_rare_pairs(unsettled, source, weight), texts), source, weight)
+        late = _verified(_likely(_rare_pairs(unsettled, met, weight), texts), met, weight)
         class_of = lambda side: classes.select(F.col("id").alias(side), F.col("class_id").alias(f"class_{side}"))
         merged = connected_components(late.join(class_of("a"), "a").join(class_of("b"), "b").select(
             "class_a", "class_b").distinct().checkpoint(), "class_a", "class_b")
@@ -216,31 +215,9 @@ def _centre_pairs(rows: DataFrame) -> DataFrame:
         F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
 
 
-def _nearest_centres(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``: of the centres that a text is linked to, the one with most links."""
-    linked = links.groupBy("b").agg(F.count("*").alias("n"))
-    return links.join(linked, "b").groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("n", "b")).alias("component"))
-
-
-def _cell_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs (a < b) that no common centre joins, in the random cells of buckets where several components meet.
-
-    Cells hold a handful of texts each; small buckets are one cell.
-    """
-    rows = rows.drop("n").join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
-    cell = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("n") / CELL))
-    cells = rows.join(mixed.where("least != most"), "bucket").groupBy("bucket", cell.alias("cell")).agg(
-        F.collect_list(F.struct("id", "component")).alias("texts")).where(F.size("texts") > 1)
-    first = cells.select("texts", F.posexplode("texts").alias("i", "x"))
-    pairs = first.select("x", F.explode(F.slice("texts", F.col("i") + 2, F.size("texts"))).alias("y"))
-    return pairs.where("x.component != y.component").select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-
-
 def _unsettled(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """``id`` and ``class_id`` of the texts in buckets of several cells that hold several classes."""
-    rows = rows.where(F.col("n") > CELL).select("bucket", "id").join(classes.select("id", "class_id"), "id")
+    """``id`` and ``class_id`` of the texts in buckets of more than one pair that hold several classes."""
+    rows = rows.where("n > 2").select("bucket", "id").join(classes.select("id", "class_id"), "id")
     mixed = rows.groupBy("bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least != most")
     return rows.join(mixed, "bucket").select("id", "class_id").distinct()
 
@@ -252,6 +229,8 @@ def _rare_pairs(unsettled: DataFrame, source: DataFrame, weight: np.ndarray) ->
     among the first (1 - t) / (1 + t) of the lighter text's weight and the first 1 - t of the
     heavier one's.  Any order finds every link.  With the shingles of the fewest classes first, what the
     texts of a template have in common comes late, and texts that share no more do not meet.
+    Nothing before the first shingle that two texts share is common to them, so the weight from there on
+    must suffice.  Shingles that the same texts list, such as those of a repeated passage, count as one.
     """
     sizes = unsettled.groupBy("class_id").agg(F.count("*").alias("n"))
     # A class counts once for a shingle that all its texts have.
@@ -274,17 +253,21 @@ def _rare_pairs(unsettled: DataFrame, source: DataFrame, weight: np.ndarray) ->
                 shingle = (packed[order][kept] & np.uint64((1 << HASH_BITS) - 1)).view("i8")
                 rows = part.select([2, 3]).take(pa.array(text[kept]))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(shingle), pa.array(total[text[kept]]),
-                     pa.array(share[kept] <= (1 - SIMILARITY) / (1 + SIMILARITY))], names=["id", "class_id", "shingle", "total", "early"])
+                    [*rows.columns, pa.array(shingle), pa.array(total[text[kept]]), pa.array(before[kept]),
+                     pa.array(share[kept] <= (1 - SIMILARITY) / (1 + SIMILARITY))],
+                    names=["id", "class_id", "shingle", "total", "before", "early"])
 
     kind = held.schema["id"].dataType.simpleString()
-    listed = held.mapInArrow(first, f"id {kind}, class_id {kind}, shingle long, total double, early boolean").checkpoint()
-    shared = listed.groupBy("shingle").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
-        "least != most").select("shingle")
-    listed = listed.join(shared, "shingle").checkpoint()
+    listed = held.mapInArrow(first, f"id {kind}, class_id {kind}, shingle long, total double, before double, early boolean").checkpoint()
+    shared = listed.groupBy("shingle").agg(
+        F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.bit_xor(F.xxhash64("id")).alias("listed_by"),
+        F.count("*").alias("n")).where("least != most").select("shingle", "listed_by", "n")
+    listed = listed.join(shared, "shingle").groupBy("id", "class_id", "total", "listed_by", "n").agg(
+        F.min("before").alias("before"), F.max("early").alias("early")).checkpoint()
     light, heavy = listed.where("early").alias("x"), listed.alias("y")
-    meet = F.expr(f"x.shingle = y.shingle and x.class_id != y.class_id and x.total <= y.total * (1 + 1e-6) "
-                  f"and x.total >= y.total * {SIMILARITY} * (1 - 1e-6)")
+    least = SIMILARITY / (1 + SIMILARITY) * (1 - 1e-6)
+    meet = F.expr(f"x.listed_by = y.listed_by and x.n = y.n and x.class_id != y.class_id and x.total <= y.total * (1 + 1e-6) "
+                  f"and least(x.total - x.before, y.total - y.before) >= {least} * (x.total + y.total)")
     return light.join(heavy, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
