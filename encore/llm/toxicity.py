@@ -105,7 +105,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text_col: str = "text"
     by a hash of their id, so the model has a bounded size.  Three quarters give the counts; the others, which
     the counts have not seen, give the deviation that counts as chance, the power of the length
     by which the comparison is divided, and the logistic curve that turns it into a score.  Null labels are
-    ignored.  If a class is missing, all scores are the share of toxic documents.
+    ignored.  If a class is missing there or altogether, all
+    scores are the share of toxic documents.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("toxic"), F.xxhash64(id_col).alias("draw"))
@@ -118,9 +119,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text_col: str = "text"
     part = F.pmod(F.shiftright("draw", 32), F.lit(CALIBRATION_SHARE))
     model = _counted(drawn.where(part > 0))
     if min(totals.get(0, 0), totals.get(1, 0)) == 0:
-        rate = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-        model.slope, model.shift = 0.0, float(np.log(rate / (1 - rate)))
-        return model
+        return _undecided(model, [totals.get(c, 0) for c in (0, 1)])
     return _calibrated(model, drawn.where(part == 0), [totals[c] for c in (0, 1)])
 
 
@@ -157,6 +156,12 @@ def _collected(counts: DataFrame, keys: int) -> Counts:
     return Counts(key[order], np.array(columns[keys:], "f4")[:, order])
 
 
+def _undecided(model: ToxicityModel, totals: list[int]) -> ToxicityModel:
+    """The model with the share of toxic documents as every score."""
+    rate = (totals[1] + 0.5) / (sum(totals) + 1)
+    return replace(model, slope=0.0, shift=float(np.log(rate / (1 - rate))))
+
+
 def _calibrated(model: ToxicityModel, unseen: DataFrame, totals: list[int]) -> ToxicityModel:
     broadcast = unseen.sparkSession.sparkContext.broadcast(model)
 
@@ -169,10 +174,10 @@ def _calibrated(model: ToxicityModel, unseen: DataFrame, totals: list[int]) -> T
                                                  names=["evidence", "words", "toxic"])
 
     measured = unseen.select("text", "toxic").mapInArrow(measure, "evidence array<double>, words long, toxic int").toArrow()
-    if not len(measured):
-        return model
     evidence, words, toxic = np.array(measured.column(0).to_pylist()), measured.column(1).to_numpy(), measured.column(2).to_numpy()
-    weight = (np.array(totals) / np.maximum(np.bincount(toxic, minlength=2), 1))[toxic] / sum(totals)
+    if len(np.unique(toxic)) < 2:
+        return _undecided(model, totals)
+    weight = (np.array(totals) / np.bincount(toxic))[toxic] / sum(totals)
     fits = [(*_logistic(evidence[:, i] / np.maximum(words, 1) ** scale, toxic, weight), scale, chance)
             for i, chance in enumerate(CHANCES) for scale in SCALES]
     _, slope, shift, scale, chance = min(fits)
