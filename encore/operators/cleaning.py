@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import (
@@ -45,15 +45,16 @@ SECTION_FAMILIES = {
 }
 
 
-def clean_accounts(accounts: DataFrame) -> DataFrame:
-    """Drop the shipping and relationship columns; billing zip to an integer, first donation to a year.
+def billing_zip_number(billing_zip: Column) -> Column:
+    """A billing zip as an integer, cut at its first hyphen; 0 if null or not all ASCII digits."""
+    return digits_or_zero(zip_prefix(F.coalesce(billing_zip, F.lit("0"))))
 
-    A null billing zip counts as the text "0"; the zip is cut at its first
-    hyphen and kept only when all ASCII digits, else 0.
-    """
+
+def clean_accounts(accounts: DataFrame) -> DataFrame:
+    """Drop the shipping and relationship columns; billing zip to an integer, first donation to a year."""
     return accounts.select(
         "account_id",
-        digits_or_zero(zip_prefix(F.coalesce(F.col("billing_zip_code"), F.lit("0")))).alias("billing_zip_code"),
+        billing_zip_number(F.col("billing_zip_code")).alias("billing_zip_code"),
         "billing_city",
         "amount_donated_2013",
         "amount_donated_lifetime",

@@ -8,6 +8,8 @@ the scalar fill values they need, which are computed on the way.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from encore.functions import (
     title_case as _title_case,
     zip_prefix as _zip_prefix,
 )
-from encore.operators import audience, cleaning, evaluation, features, performers, profile, purchases, quality
+from encore.operators import audience, cleaning, evaluation, features, links, performers, profile, purchases, quality, retention
 from encore.plans.build import FeatureBuild
 from encore.session import new_work_path
 from encore.tables import Tables, table_path
@@ -339,6 +341,33 @@ def upcoming_concert_audience(spark: SparkSession, tables_dir: str) -> DataFrame
     return audience.upcoming_concert_audience(t.tickets, t.subscriptions, t.concerts, t.upcoming_concerts)
 
 
+def shared_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of performers with patrons in common, to plan programmes and reach new listeners."""
+    t = Tables(spark, tables_dir)
+    return audience.shared_audiences(t.tickets, t.subscriptions, t.concerts)
+
+
+def subscriber_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's new subscribers followed through all later seasons."""
+    return retention.subscriber_retention(Tables(spark, tables_dir).subscriptions)
+
+
+def link_coverage(spark: SparkSession, tables_dir: str, lost_dir: str | None = None) -> DataFrame:
+    """Rows that each join would lose or multiply, one row per link.
+
+    The lost rows are written unchanged as ``<link>.parquet`` below ``lost_dir``, by default a
+    new folder below the shared work folder.
+    """
+    t = Tables(spark, tables_dir)
+    lost_dir = lost_dir or new_work_path(spark, "unmatched-rows")
+    counts = []
+    for link in links.table_links():
+        source, target = getattr(t, link.source), getattr(t, link.target)
+        links.unmatched_rows(source, target, link).write.parquet(table_path(lost_dir, link.name))
+        counts.append(links.link_counts(source, target, link))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def train_test_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each of the 20 features differs between train and test accounts."""
     b = FeatureBuild(spark, tables_dir)
