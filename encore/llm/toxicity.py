@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,21 @@ IS_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 
 DISCOUNT = 0.75
 LEAST_COUNT = 3
-# Tried on unseen documents: deviations that count as chance, and powers of the length.
-CHANCES = [1.0, 1.5, 2.0, 3.0, 4.0]
-SCALES = [0.0, 0.25, 0.5, 0.75, 1.0]
+# Deviations that may count as chance; the best is chosen on unseen documents.
+CHANCES = [1.0, 2.0, 3.0, 4.0, 6.0]
 CALIBRATION_SHARE = 4
 
 
 @dataclass
 class Counts:
-    """Sorted keys with one count per class for each; absent keys count 0."""
+    """Sorted keys with one count per class for each; absent keys count 0.
+
+    ``shares`` are the parts of all that was counted that each class holds.
+    """
 
     keys: np.ndarray
     values: np.ndarray
+    shares: np.ndarray = field(default_factory=lambda: np.full((2, 1), 0.5))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -40,7 +43,7 @@ class Counts:
 
 @dataclass
 class ToxicityModel:
-    """Counts over as many toxic as ordinary documents, ordinary ones first, and their calibration.
+    """Counts over ordinary and toxic documents, in this order, and their calibration.
 
     A document counts each of its words once, with the word before it, so one that
     repeats itself weighs no more than others.
@@ -52,7 +55,6 @@ class ToxicityModel:
     total: float  # different pairs
     words: float  # different second words
     chance: float = 2.0
-    scale: float = 1.0
     slope: float = 1.0
     shift: float = 0.0
 
@@ -61,27 +63,32 @@ class ToxicityModel:
         words, counts = word_hashes(texts, IS_LETTER)
         first = previous_words(words, counts)
         words = words.view("i8")
-        single = np.maximum(self.settled(self.after(words)) - DISCOUNT, 0) / self.total
+        single = np.maximum(self.settled(self.after, words) - DISCOUNT, 0) / self.total
         continued = self.after(words).sum(axis=0)
         single += DISCOUNT * self.words / self.total * (continued + 1) / (self.total + self.words)
         seen, followers = self.before(first)
         backoff = np.where(seen > 0, np.minimum(1, DISCOUNT * followers / np.maximum(seen, 1)), 1)
-        joint = np.maximum(self.settled(self.pairs(pair_keys(first, words))) - DISCOUNT, 0) / np.maximum(seen, 1) + backoff * single
+        joint = np.maximum(self.settled(self.pairs, pair_keys(first, words)) - DISCOUNT, 0) / np.maximum(seen, 1) + backoff * single
         text = np.repeat(np.arange(len(counts)), counts)
         return np.bincount(text, np.log(joint[1] / joint[0]), minlength=len(counts)), counts
 
-    def settled(self, counts: np.ndarray) -> np.ndarray:
-        """Counts moved towards half of what both classes share, by the deviation that chance explains.
+    def settled(self, table: Counts, keys: np.ndarray) -> np.ndarray:
+        """Counts moved towards what a class of its size would hold, by the deviation that chance explains.
 
         An expression that is rare, or about as frequent in both classes, then speaks for neither.
+        The counts returned are those of two classes of equal size.
         """
-        half = counts.sum(axis=0) / 2
-        beyond = counts - half
-        return half + np.sign(beyond) * np.maximum(np.abs(beyond) - self.chance * np.sqrt(half / 2), 0)
+        counts = table(keys)
+        both = counts.sum(axis=0)
+        expected = both * table.shares
+        beyond = counts - expected
+        chance = self.chance * np.sqrt(both * table.shares.prod())
+        return (expected + np.sign(beyond) * np.maximum(np.abs(beyond) - chance, 0)) / (2 * table.shares)
 
     def scores(self, evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        x = evidence / np.maximum(counts, 1) ** self.scale
-        return 1 / (1 + np.exp(-np.clip(self.slope * x + self.shift, -30, 30)))
+        """From 0 to 1, by the evidence per word."""
+        per_word = evidence / np.maximum(counts, 1)
+        return 1 / (1 + np.exp(-np.clip(self.slope * per_word + self.shift, -30, 30)))
 
 
 def previous_words(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -101,18 +108,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text_col: str = "text"
                  id_col: str = "doc_id", max_documents: int = 8_000) -> ToxicityModel:
     """Fit both classes' models on the documents that ``labels`` marks as toxic (1) or ordinary (0).
 
-    Equal numbers of both classes are used, about ``max_documents`` of each at most, drawn
-    by a hash of their id, so the model has a bounded size.  Three quarters give the counts; the others, which
-    the counts have not seen, give the deviation that counts as chance, the power of the length
-    by which the comparison is divided, and the logistic curve that turns it into a score.  Null labels are
-    ignored.  If a class is missing there or altogether, all
-    scores are the share of toxic documents.
+    All of them are used, up to about ``max_documents`` of each class; of a larger class, so
+    many are drawn by a hash of their id, so the model has a bounded size.  Three quarters
+    give the counts.  The others, which the counts have not seen, give the deviation that
+    counts as chance and the logistic curve that turns the comparison per word into a score.
+    Null labels are ignored.  If a class is missing there or altogether, all scores are the
+    share of toxic documents.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("toxic"), F.xxhash64(id_col).alias("draw"))
     totals = dict(known.groupBy("toxic").count().collect())
-    each = min(max_documents, *(totals.get(c, max_documents) for c in (0, 1)))
-    share = [each / totals.get(c, each) for c in (0, 1)]
+    share = [min(1.0, max_documents / totals.get(c, 1)) for c in (0, 1)]
     drawn = known.where(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * F.get(F.lit(share), F.col("toxic")))
     # The draw is bounded, so it can go to every task and the texts need not move.
     drawn = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(drawn), "id")
@@ -140,12 +146,20 @@ def _counted(drawn: DataFrame) -> ToxicityModel:
     after = counted.groupBy("second").agg(F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1"))
     before = counted.groupBy("first").agg(F.sum(F.col("n0") + F.col("n1")).alias("seen"), F.count("*").alias("followers"))
     often = F.col("n0") + F.col("n1") >= LEAST_COUNT
-    model = ToxicityModel(_collected(counted.where(often), 2), _collected(before.where(F.col("seen") >= LEAST_COUNT), 1),
-                          _collected(after.where(often), 1), counted.count() + 1.0, after.count() + 1.0)
+    pairs_held, words_held = _shares(counted), _shares(after)
+    model = ToxicityModel(replace(_collected(counted.where(often), 2), shares=pairs_held),
+                          _collected(before.where(F.col("seen") >= LEAST_COUNT), 1),
+                          replace(_collected(after.where(often), 1), shares=words_held), counted.count() + 1.0, after.count() + 1.0)
     counted.unpersist()
     return model
 
 
+def _shares(counts: DataFrame) -> np.ndarray:
+    """The part of all counts that each class holds; a class without any counts as one."""
+    held = np.array([n or 1 for n in counts.agg(F.sum("n0"), F.sum("n1")).first()], "f8")
+    return (held / held.sum())[:, None]
+
+
 def _collected(counts: DataFrame, keys: int) -> Counts:
     """Counts from a bounded sample of documents, sorted by key; the first ``keys`` columns are the key."""
     columns = [c.to_numpy() for c in counts.toArrow().columns]
@@ -178,10 +192,9 @@ def _calibrated(model: ToxicityModel, unseen: DataFrame, totals: list[int]) -> T
     if len(np.unique(toxic)) < 2:
         return _undecided(model, totals)
     weight = (np.array(totals) / np.bincount(toxic))[toxic] / sum(totals)
-    fits = [(*_logistic(evidence[:, i] / np.maximum(words, 1) ** scale, toxic, weight), scale, chance)
-            for i, chance in enumerate(CHANCES) for scale in SCALES]
-    _, slope, shift, scale, chance = min(fits)
-    return replace(model, slope=slope, shift=shift, scale=scale, chance=chance)
+    fits = [(*_logistic(evidence[:, i] / np.maximum(words, 1), toxic, weight), chance) for i, chance in enumerate(CHANCES)]
+    _, slope, shift, chance = min(fits)
+    return replace(model, slope=slope, shift=shift, chance=chance)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
