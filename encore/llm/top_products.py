@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from encore.session import ensure_checkpoint_dir
+
 CANDIDATES_PER_BLOCK = 4_096
 QUERIES_PER_BLOCK = 8_192
+FIRST_CANDIDATES = 1_024
 BUCKET = 256
 EXACT = 2.0 ** 53
+# Length buckets per doubling, and the bucket of vectors without a length.
+BUCKETS_PER_OCTAVE = 8
+NO_LENGTH = -100_000
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -20,23 +28,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
 
     Vectors are arrays of whole numbers.  Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; equal scores are ranked by id.  A query with fewer
-    candidates gets all of them.  Rows with a null id, a null vector or a null component
-    take no part, nor do pairs of vectors of different dimension.  Rows with the same
-    id are one thing: a query skips them all, and repeated candidates appear repeatedly.
-
-    Queries meet candidates in blocks of bounded size.  In a block, candidates are
-    grouped into buckets by length, longest first, and see ``prune``.
+    candidates gets all of them; empty tables give an empty result.  Rows with a null id,
+    a null vector or a null component take no part, nor do pairs of vectors of different
+    dimension.  Rows with the same id are one thing: a query skips them all, and repeated
+    candidates appear repeatedly.
+
+    All candidates are grouped into buckets by length.  The longest ones give every query
+    a first threshold, and with it the least length that a better candidate must have; see
+    ``paired_blocks``.  Inside a block, see ``prune``.
     """
-    usable = lambda df: df.select(df[id_col].cast("long").alias("id"), df[vector_col].cast("array<double>").alias("v")).where(
-        F.col("id").isNotNull() & F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x)))
-    # Blocks are dealt by a hash of place, so copies of one vector spread over all of them.
-    dealt = lambda df, n: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n)).cast("int")
-    candidates, asked = usable(vectors), usable(queries)
-    n_candidates = -(-candidates.count() // CANDIDATES_PER_BLOCK) or 1
-    n_queries = -(-asked.count() // QUERIES_PER_BLOCK) or 1
-    blocks = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = candidates.withColumn("c", dealt(candidates, n_candidates)).withColumn("q", blocks(n_queries))
-    right = asked.withColumn("q", dealt(asked, n_queries)).withColumn("c", blocks(n_candidates))
+    ensure_checkpoint_dir(vectors.sparkSession)
+    candidates = usable_vectors(vectors, id_col, vector_col)
+    asked = first_thresholds(usable_vectors(queries, id_col, vector_col), candidates, k).checkpoint()
+    left, right = paired_blocks(candidates, asked)
     found = left.groupBy("c", "q").cogroup(right.groupBy("c", "q")).applyInArrow(
         lambda c, q: search_block(c, q, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -44,37 +48,112 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
         "query_id", "rank", "vec_id", "score")
 
 
+def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``id``, vector ``v`` and its ``length``, without rows that hold a null."""
+    return df.select(df[id_col].cast("long").alias("id"), df[vector_col].cast("array<double>").alias("v")).where(
+        F.col("id").isNotNull() & F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x))).withColumn(
+        "length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)))
+
+
+def first_thresholds(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Add ``least``: each query's ``k``-th score among the longest candidates, minus infinity if there are fewer.
+
+    These are ``FIRST_CANDIDATES`` at most, so they can go to every task.
+    """
+    longest = candidates.orderBy(F.desc("length")).limit(FIRST_CANDIDATES).select("id", "v").toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast(longest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Rows are told apart by place here, as ids may repeat.
+            asked = pa.Table.from_batches([batch]).append_column("least", pa.array(np.full(batch.num_rows, -np.inf)))
+            least = np.full(batch.num_rows, -np.inf)
+            for _, scores, rows in _matches(shared.value, asked, k):
+                order = np.lexsort((-scores, rows))
+                rows, scores = rows[order], scores[order]
+                kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+                least[rows[kth]] = scores[kth]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least)], names=[*batch.schema.names, "least"])
+
+    return queries.mapInArrow(run, "id long, v array<double>, length double, least double")
+
+
+def length_bucket(length: Column) -> Column:
+    return F.when(length > 0, F.floor(F.log2(length) * BUCKETS_PER_OCTAVE).cast("int")).otherwise(NO_LENGTH)
+
+
+def paired_blocks(candidates: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the numbers ``c`` and ``q`` of every pair of blocks that must be compared.
+
+    Candidates are dealt to blocks by length bucket, longest first, queries by the bucket of the
+    least length that can still reach their threshold.  A query block then needs only the
+    candidate blocks up to its own bucket, and shorter candidates are never copied to it.
+    """
+    left = candidates.withColumn("bucket", length_bucket(F.col("length")))
+    # A hair less, as lengths are rounded.
+    right = asked.withColumn("bucket", length_bucket(F.col("least") / F.nullif("length", F.lit(0.0)) * (1 - 1e-9)))
+    # One number per length bucket reaches the driver.
+    held, wanted = (dict(df.groupBy("bucket").count().collect()) for df in (left, right))
+    blocks = {b: -(-n // CANDIDATES_PER_BLOCK) for b, n in held.items()}
+    query_blocks = {b: -(-n // QUERIES_PER_BLOCK) for b, n in wanted.items()}
+    left_plan = [(b, n, sum(m for o, m in blocks.items() if o > b), sum(m for o, m in query_blocks.items() if o <= b)) for b, n in blocks.items()]
+    right_plan = [(b, n, sum(m for o, m in query_blocks.items() if o < b), sum(m for o, m in blocks.items() if o >= b)) for b, n in query_blocks.items()]
+    return _dealt(left, left_plan, "c", "q"), _dealt(right, right_plan, "q", "c")
+
+
+def _dealt(df: DataFrame, plan: list[tuple[int, int, int, int]], own: str, other: str) -> DataFrame:
+    """Each row's block ``own``, once for each of the first blocks ``other`` that its bucket meets."""
+    buckets = df.sparkSession.createDataFrame(plan, "bucket int, blocks int, first int, meets int")
+    # Blocks are dealt by a hash of place, so copies of one vector spread over all of a bucket's.
+    place = F.pmod(F.xxhash64("place"), F.col("blocks")).cast("int")
+    met = F.when(F.col("meets") > 0, F.sequence(F.lit(0), F.col("meets") - 1))
+    return df.withColumn("place", F.monotonically_increasing_id()).join(F.broadcast(buckets), "bucket").withColumn(
+        own, F.col("first") + place).withColumn(other, F.explode(met)).drop("place", "bucket", "blocks", "first", "meets")
+
+
 def search_block(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best candidates of a block for each query of a block."""
-    parts = []
-    for size, (ids, vectors) in _by_dimension(candidates).items():
-        for size_asked, (query_ids, asked) in _by_dimension(queries).items():
-            if size == size_asked:
-                parts += [_search(ids, vectors, query_ids[i:i + 512], asked[i:i + 512], k)
-                          for i in range(0, len(query_ids), 512)]
+    """The ``k`` best candidates of a block for each query of a block, as far as they reach its threshold."""
+    query_ids = queries.column("id").to_numpy()
+    parts = [(query_ids[rows], ids, scores) for ids, scores, rows in _matches(candidates, queries, k)]
     columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.empty(0, "i8")] * 3
     return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
 
+def _matches(candidates: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids and scores of the best candidates with the rows of their queries, some queries at a time."""
+    query_ids, least = queries.column("id").to_numpy(), queries.column("least").to_numpy()
+    held = _by_dimension(candidates)
+    for size, (rows, asked) in _by_dimension(queries).items():
+        if size not in held:
+            continue
+        at, vectors = held[size]
+        ids = candidates.column("id").to_numpy()[at]
+        for i in range(0, len(rows), 512):
+            some = rows[i:i + 512]
+            row, found, scores = _search(ids, vectors, query_ids[some], asked[i:i + 512], least[some], k)
+            yield found, scores, some[row]
+
+
 def _by_dimension(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    ids, vectors = table.column("id").to_numpy(), table.column("v").combine_chunks()
+    """Row numbers and vectors for each dimension."""
+    vectors = table.column("v").combine_chunks()
     if isinstance(vectors, pa.ChunkedArray):
         vectors = pa.concat_arrays(vectors.chunks) if vectors.num_chunks else pa.array([], pa.list_(pa.float64()))
     sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    return {int(n): (ids[sizes == n], vectors.filter(pa.array(sizes == n)).flatten().to_numpy().reshape(-1, n))
+    return {int(n): (np.flatnonzero(sizes == n), vectors.filter(pa.array(sizes == n)).flatten().to_numpy().reshape(-1, n))
             for n in np.unique(sizes) if n}
 
 
 def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Goes through the buckets, longest vectors first, and keeps each query's ``k`` best so far."""
+            least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the queries, ids and scores: goes through the vectors, longest first, and keeps each query's ``k`` best so far."""
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.lexsort((ids, -lengths))
     ids, vectors, lengths = ids[order], vectors[order], lengths[order]
     asked = np.linalg.norm(queries, axis=1)
     if lengths[:1].max(initial=0) * asked.max(initial=0) >= EXACT:  # sums of doubles would be rounded
         vectors, queries = vectors.astype("i8"), queries.astype("i8")
-    least = np.full(len(queries), -np.inf)
+    least = least.copy()
     best: list[list[np.ndarray]] = []  # query row, id, score
     for start in range(0, len(ids), BUCKET):
         bucket = slice(start, start + BUCKET)
@@ -92,9 +171,9 @@ def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
         place = np.arange(len(first)) - first
         best = [[c[place < k] for c in merged]]
         full = place == k - 1
-        least[merged[0][full]] = merged[2][full]
+        least[merged[0][full]] = np.maximum(least[merged[0][full]], merged[2][full])
     row, found, scores = best[0] if best else [np.empty(0, "i8")] * 3
-    return query_ids[row], found, scores
+    return row, found, scores
 
 
 def prune(bucket: np.ndarray, lengths: np.ndarray, queries: np.ndarray, asked: np.ndarray, least: np.ndarray) -> np.ndarray:

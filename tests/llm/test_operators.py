@@ -18,7 +18,7 @@ from encore.llm.quality import binomial_tail, judge_documents, measure_texts
 from encore.llm.queries import END_OF_DOCUMENT, SPLIT_PATTERN, tokenizer_file
 from encore.llm.sharding import shard_by_size
 from encore.llm.token_counts import count_tokens
-from encore.llm.top_products import top_products
+from encore.llm.top_products import first_thresholds, paired_blocks, top_products, usable_vectors
 from encore.llm.toxicity import fit_toxicity, score_toxicity
 
 TEXTS = [None, "", " ", "a", "It's  an\n\n odd\ttext, née 42!  ", "word " * 3000, "x" * 5000, "same text", "same text", "end.\n"]
@@ -220,6 +220,23 @@ def test_top_products_equal_brute_force(spark):
         assert [got[q, n + 1] for n in range(5)] == [(i, scores[i]) for i in best]
 
 
+def test_short_vectors_are_not_copied_to_queries_that_they_cannot_serve(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.rint(rng.normal(size=(2000, 8)) * np.geomspace(2, 4000, 2000)[:, None]).astype(int)
+    # Ids repeat, and one vector has another dimension.
+    rows = [(i % 1900, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(5000, [1.0, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    candidates = usable_vectors(df, "vec_id", "embedding")
+    asked = first_thresholds(candidates.where("id % 100 = 0 and size(v) = 8"), candidates, 5)
+    left, right = paired_blocks(candidates, asked)
+    assert 5 <= left.select("id").distinct().count() < 1500 and right.select("id").distinct().count() == asked.select("id").distinct().count()
+    got = {}
+    for r in top_products(df, df.where("vec_id = 100 or vec_id = 1800")).collect():
+        got.setdefault(r.query_id, []).append(r.score)
+    scores = vectors @ vectors[1800]
+    assert got[1800] == sorted((int(s) for i, s in enumerate(scores) if i % 1900 != 1800), reverse=True)[:5]
+
+
 def test_toxicity_of_unseen_documents(spark):
     # Invented words; "vile" and "foul" stand for insults.
     rng = np.random.default_rng(2)
