@@ -93,14 +93,26 @@ def paired_blocks(candidates: DataFrame, asked: DataFrame) -> tuple[DataFrame, D
     # A hair less, as lengths are rounded.
     right = asked.withColumn("bucket", length_bucket(F.col("least") / F.nullif("length", F.lit(0.0)) * (1 - 1e-9)))
     # One number per length bucket reaches the driver.
-    held, wanted = (dict(df.groupBy("bucket").count().collect()) for df in (left, right))
-    blocks = {b: -(-n // CANDIDATES_PER_BLOCK) for b, n in held.items()}
-    query_blocks = {b: -(-n // QUERIES_PER_BLOCK) for b, n in wanted.items()}
-    left_plan = [(b, n, sum(m for o, m in blocks.items() if o > b), sum(m for o, m in query_blocks.items() if o <= b)) for b, n in blocks.items()]
-    right_plan = [(b, n, sum(m for o, m in query_blocks.items() if o < b), sum(m for o, m in blocks.items() if o >= b)) for b, n in query_blocks.items()]
+    held, wanted = (df.groupBy("bucket").count().collect() for df in (left, right))
+    held = [(b, -(-n // CANDIDATES_PER_BLOCK)) for b, n in held]
+    wanted = _merged(sorted(wanted), QUERIES_PER_BLOCK)
+    left_plan = [(b, blocks, sum(n for o, n in held if o > b), sum(n for o, _, n in wanted if o <= b)) for b, blocks in held]
+    right_plan = [(b, blocks, sum(n for o, _, n in wanted if o < least), sum(n for o, n in held if o >= least))
+                  for least, members, blocks in wanted for b in members]
     return _dealt(left, left_plan, "c", "q"), _dealt(right, right_plan, "q", "c")
 
 
+def _merged(counts: list[tuple[int, int]], rows: int) -> list[tuple[int, list[int], int]]:
+    """Neighbouring buckets that fit into one block together: the least one, all of them, and their number of blocks."""
+    groups: list[tuple[list[int], int]] = []
+    for bucket, n in counts:
+        if groups and groups[-1][1] + n <= rows:
+            groups[-1] = ([*groups[-1][0], bucket], groups[-1][1] + n)
+        else:
+            groups.append(([bucket], n))
+    return [(members[0], members, -(-n // rows)) for members, n in groups]
+
+
 def _dealt(df: DataFrame, plan: list[tuple[int, int, int, int]], own: str, other: str) -> DataFrame:
     """Each row's block ``own``, once for each of the first blocks ``other`` that its bucket meets."""
     buckets = df.sparkSession.createDataFrame(plan, "bucket int, blocks int, first int, meets int")
