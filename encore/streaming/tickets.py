@@ -4,7 +4,7 @@ A ticket row without an account, a season or a set cannot be matched to a
 programme or a patron.  Such rows go to the quarantine table with their
 reason; all other rows are appended unchanged to the ticket table.  Late rows
 are kept like any other.  Each micro-batch is written to a ``batch_id``
-partition of both tables with dynamic partition overwrite, so a batch replayed
+partition of both tables, overwriting only that partition, so a batch replayed
 after a failure or restart replaces its own earlier output: every input row
 ends up exactly once in one of the two tables.
 """
@@ -29,20 +29,15 @@ def quarantine_reason():
              .when(F.col("set").isNull(), F.lit("missing set")))
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
-
-
 def write_ticket_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
-    """Split one micro-batch into good rows and quarantined rows and write both, idempotently."""
-    tagged = batch.select(*TICKET_COLUMNS, quarantine_reason().alias("reason"),
-                          F.lit(batch_id).cast("long").alias("batch_id")).persist()
-    try:
-        _write_partition(tagged.where(F.col("reason").isNull()).drop("reason"), table_path)
-        _write_partition(tagged.where(F.col("reason").isNotNull()), quarantine_path)
-    finally:
-        tagged.unpersist()
+    """Split one micro-batch into good rows and quarantined rows and write both, idempotently.
+
+    The rows go straight to the batch's own folder, so tasks neither sort nor hold them.
+    """
+    tagged = batch.select(*TICKET_COLUMNS, quarantine_reason().alias("reason"))
+    good, bad = tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    for rows, path in ((good, table_path), (bad, quarantine_path)):
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def start_ticket_ingest(spark: SparkSession, source: str, table_path: str, quarantine_path: str,

@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import stream_jobs
@@ -49,6 +50,13 @@ def test_replayed_ticket_batch_changes_nothing(spark, tmp_path):
     assert tickets.read_quarantine(spark, str(tmp_path / "q")).count() == 4
 
 
+def test_ticket_batch_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+    batch = spark.createDataFrame(TICKET_ROWS, TICKETS)
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch was held"))
+    tickets.write_ticket_batch(batch, 3, str(tmp_path / "t"), str(tmp_path / "q"))
+    assert tickets.read_tickets(spark, str(tmp_path / "t")).count() == 2
+
+
 def test_purchase_counts_merge_and_replay(spark, tmp_path):
     concerts = spark.createDataFrame([("S1", "x", 1, "Ann Lee", "w", "Peninsula"),
                                       ("S1", "y", 1, "Bo Kim", "w", "Peninsula"),
