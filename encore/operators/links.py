@@ -57,22 +57,29 @@ def _same_keys(number: int) -> Column:
     return reduce(and_, [F.col(f"_s{i}").eqNullSafe(F.col(f"_t{i}")) for i in range(number)])
 
 
-def unmatched_rows(source: DataFrame, target: DataFrame, link: Link) -> DataFrame:
-    """The rows of ``source``, unchanged, that have no partner in ``target``."""
-    keyed = source.select("*", *[_column(k).alias(f"_s{i}") for i, k in enumerate(link.source_keys)])
-    return keyed.join(_partners(target, link), _same_keys(len(link.source_keys)), "left_anti").select(*source.columns)
-
-
-def link_counts(source: DataFrame, target: DataFrame, link: Link) -> DataFrame:
-    """One row: ``source`` rows, those with no partner or several, and all matching pairs.
+def key_partners(source: DataFrame, target: DataFrame, link: Link) -> DataFrame:
+    """Per key of ``source``: its rows, and its partners in ``target``.
 
     Rows are counted per key before they meet their partners, so a frequent key moves as one row.
     """
     keys = [_column(k).alias(f"_s{i}") for i, k in enumerate(link.source_keys)]
     held = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    met = held.join(_partners(target, link), _same_keys(len(keys)), "left").select("_rows", F.coalesce("_partners", F.lit(0)).alias("_partners"))
+    return held.join(_partners(target, link), _same_keys(len(keys)), "left").select(
+        *[f"_s{i}" for i in range(len(keys))], "_rows", F.coalesce("_partners", F.lit(0)).alias("_partners"))
+
+
+def unmatched_rows(source: DataFrame, lost_keys: DataFrame, link: Link) -> DataFrame:
+    """The rows of ``source``, unchanged, whose key is among ``lost_keys``, those of ``key_partners`` without a partner."""
+    keys = range(len(link.source_keys))
+    keyed = source.select("*", *[_column(k).alias(f"_s{i}") for i, k in enumerate(link.source_keys)])
+    lost = lost_keys.select(*[F.col(f"_s{i}").alias(f"_t{i}") for i in keys])
+    return keyed.join(lost, _same_keys(len(keys)), "left_semi").select(*source.columns)
+
+
+def link_counts(partners: DataFrame, link: Link) -> DataFrame:
+    """One row from ``key_partners``: the rows, those with no partner or several, and all matching pairs."""
     total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
-    return met.agg(total(F.col("_rows")).alias("rows"),
-                   total(F.when(F.col("_partners") == 0, F.col("_rows"))).alias("unmatched"),
-                   total(F.when(F.col("_partners") > 1, F.col("_rows"))).alias("multiplied"),
-                   total(F.col("_rows") * F.col("_partners")).alias("pairs")).select(F.lit(link.name).alias("link"), "*")
+    return partners.agg(total(F.col("_rows")).alias("rows"),
+                        total(F.when(F.col("_partners") == 0, F.col("_rows"))).alias("unmatched"),
+                        total(F.when(F.col("_partners") > 1, F.col("_rows"))).alias("multiplied"),
+                        total(F.col("_rows") * F.col("_partners")).alias("pairs")).select(F.lit(link.name).alias("link"), "*")

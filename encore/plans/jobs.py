@@ -360,11 +360,20 @@ def link_coverage(spark: SparkSession, tables_dir: str, lost_dir: str | None = N
     """
     t = Tables(spark, tables_dir)
     lost_dir = lost_dir or new_work_path(spark, "unmatched-rows")
+
+    def written(df: DataFrame, label: str) -> DataFrame:
+        path = new_work_path(spark, label)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     counts = []
     for link in links.table_links():
-        source, target = getattr(t, link.source), getattr(t, link.target)
-        links.unmatched_rows(source, target, link).write.parquet(table_path(lost_dir, link.name))
-        counts.append(links.link_counts(source, target, link))
+        source = getattr(t, link.source)
+        partners = written(links.key_partners(source, getattr(t, link.target), link), "key-partners")
+        # Written by themselves, few lost keys are known to be few, and the source is not moved to meet them.
+        lost_keys = written(partners.where("_partners = 0"), "lost-keys")
+        links.unmatched_rows(source, lost_keys, link).write.parquet(table_path(lost_dir, link.name))
+        counts.append(links.link_counts(partners, link))
     return reduce(DataFrame.unionByName, counts)
 
 

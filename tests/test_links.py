@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators import links
 from encore.plans import jobs
 from encore.tables import Tables, table_path
 from tests.compare import same_rows
@@ -67,3 +68,13 @@ def test_lost_rows_are_kept_unchanged(spark, folder, empty, tmp_path):
     for name, row in counts.items():
         assert spark.read.parquet(table_path(lost, name)).count() == row.unmatched
     assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in jobs.link_coverage(spark, empty).collect())
+
+
+def test_lost_rows_are_found_by_their_few_keys(spark, folder):
+    """Rows with a null key have no partner where nulls do not match; repeats share one key."""
+    link = links.Link("set_season", "subscriptions", "concerts", ("season",), ("season",))
+    tables = Tables(spark, folder)
+    partners = links.key_partners(tables.subscriptions, tables.concerts, link)
+    assert {tuple(r) for r in partners.collect()} == {("2001", 2, 2), ("2002", 1, 1), ("2003", 1, 0), (None, 1, 0)}
+    lost = links.unmatched_rows(tables.subscriptions, partners.where("_partners = 0"), link)
+    assert sorted((r.account_id, r.season) for r in lost.collect()) == [("d", "2003"), ("e", None)]
