@@ -36,12 +36,14 @@ def upcoming_concert_audience(tickets: DataFrame, subscriptions: DataFrame, conc
     season and venue.  Every programme counts once per patron, however often it was bought.
     """
     again = performers_again(concerts, upcoming)
-    by_ticket = join_ticket_concerts(tickets.select("account_id", *PROGRAMME_KEYS), again, carry=("again",))
+    by_ticket = join_ticket_concerts(tickets.select("account_id", *PROGRAMME_KEYS), again, carry=())
     # The set of a subscription is that of each programme it covers.
-    covered = again.withColumn("_set", F.col("set"))
+    covered = again.select("season", "location", F.col("set").alias("_set"), F.lit(True).alias("_covered"))
     by_subscription = join_subscription_concerts(subscriptions.select("account_id", "season", "location").distinct(), covered,
-                                                 carry=("_set", "again")).where(F.col("again").isNotNull())
-    heard = by_ticket.unionByName(by_subscription.withColumnRenamed("_set", "set")).dropDuplicates(["account_id", *PROGRAMME_KEYS])
+                                                 carry=("_set", "_covered")).where("_covered").drop("_covered")
+    # Repeats go before the names come in, so tasks hold keys only.
+    once = by_ticket.unionByName(by_subscription.withColumnRenamed("_set", "set")).dropDuplicates(["account_id", *PROGRAMME_KEYS])
+    heard = join_ticket_concerts(once, again, carry=("again",))
     sets = heard.select("account_id", "season", F.explode("again").alias("a"))
     return sets.groupBy("account_id", F.col("a.coming").alias("set")).agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("a.names")))).cast("bigint").alias("performers_heard"),
