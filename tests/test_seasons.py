@@ -78,3 +78,15 @@ def test_house_purchases_are_set_apart(spark, data_root, build, tmp_path):
     assert same_rows(matrix, FeatureBuild(spark, folder, tables=rest).train_matrix.toPandas()) is None
     ordinary = jobs.house_account_exclusion(spark, folder, str(tmp_path / "none"), share=1.0).toPandas()
     assert same_rows(ordinary, build.train_matrix.toPandas()) is None
+
+
+def logical_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeats_and_seasons_are_settled_before_rows_move(build, sets):
+    """Names join after repeats are gone, and a patron's values meet in one task before seasons multiply them."""
+    t = build.tables
+    assert "first(again" not in logical_plan(upcoming_concert_audience(t.tickets, t.subscriptions, t.concerts, t.upcoming_concerts))
+    fresh = seasons.season_training_sets(t.subscriptions, t.tickets, t.concerts, build.centroids.limit(50))
+    assert "RepartitionByExpression [account_id" in logical_plan(fresh)
