@@ -90,3 +90,8 @@ def test_repeats_and_seasons_are_settled_before_rows_move(build, sets):
     assert "first(again" not in logical_plan(upcoming_concert_audience(t.tickets, t.subscriptions, t.concerts, t.upcoming_concerts))
     fresh = seasons.season_training_sets(t.subscriptions, t.tickets, t.concerts, build.centroids.limit(50))
     assert "RepartitionByExpression [account_id" in logical_plan(fresh)
+
+
+def test_purchases_are_counted_once_for_all_parts_of_a_profile(build):
+    t = build.tables
+    assert "town" not in logical_plan(seasons.season_training_sets(t.subscriptions, t.tickets, t.concerts, build.centroids))
