@@ -45,3 +45,8 @@ def test_scans_read_only_needed_columns(spark, tables):
 def test_ticket_join_does_not_shuffle_tickets(spark, tables):
     text = plan(jobs.join_ticket_concerts(spark, tables))
     assert "BroadcastHashJoin" in text
+
+
+def test_scored_tickets_are_not_shuffled_to_programmes(spark, tables):
+    text = plan(FeatureBuild(spark, tables).ticket_rows)
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
