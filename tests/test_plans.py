@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from encore.operators import profile
 from encore.plans import jobs
 from encore.plans.build import FeatureBuild
 
@@ -50,3 +51,9 @@ def test_ticket_join_does_not_shuffle_tickets(spark, tables):
 def test_scored_tickets_are_not_shuffled_to_programmes(spark, tables):
     text = plan(FeatureBuild(spark, tables).ticket_rows)
     assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_usual_values_are_found_among_counts(spark, tables):
+    build = FeatureBuild(spark, tables)
+    text = plan(profile.account_profile(build.subscriptions, build.ticket_rows, build.key_taste, build.centroids, fills=build.fills))
+    assert "ObjectHashAggregate" not in text

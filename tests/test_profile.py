@@ -91,3 +91,15 @@ def test_account_without_history_gets_fills_and_codes(spark, folder):
 
 def test_submission_ids_pair_by_key(spark, folder):
     assert [r.id for r in jobs.submission_rows(spark, folder).collect()] == ["A"]
+
+
+def test_usual_values_count_over_all_venues_and_ties_go_to_the_smaller(spark, tmp_path):
+    """One patron (made up) whose most frequent package is never the most frequent of one venue."""
+    def bought(package, location, section):
+        return ("A", S, package, 1.0, location, section, 1.0, 1.0, "yes")
+
+    subscriptions = ([bought("Full", "Berkeley Sunday", "Box")] * 3 + [bought("Trio A", "Berkeley Sunday", "Box")] * 2
+                     + [bought("Trio A", "Orange County", "Balcony")] * 2 + [bought("Duo", "Orange County", "Balcony")] * 3)
+    build = FeatureBuild(spark, write_tables(spark, str(tmp_path), ROWS | {"subscriptions": subscriptions, "tickets": []}))
+    row, = build.profile.collect()
+    assert (row.purchase_count, row.package, row.section, row.lat_sub, row.long_sub) == (10, "Trio A", "Balcony", 33.0, -122.5)
