@@ -207,7 +207,7 @@ def account_music_taste_linear(spark: SparkSession, tables_dir: str) -> DataFram
 def purchase_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase row geocoded by its venue town, gaps filled by the modes."""
     b = FeatureBuild(spark, tables_dir)
-    return profile.purchase_coordinates(b.purchase_rows, b.centroids, b.fills)
+    return profile.purchase_coordinates(b.purchase_rows, b.venue_towns, b.fills)
 
 
 def account_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def purchase_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usual package, section, multiple flag and venue coordinates per patron."""
     b = FeatureBuild(spark, tables_dir)
-    return profile.purchase_modes(b.purchase_rows, b.centroids, b.fills)
+    return profile.purchase_modes(b.purchase_rows, b.venue_towns, b.fills)
 
 
 # ---------------------------------------------------------------- features

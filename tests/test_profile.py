@@ -103,3 +103,10 @@ def test_usual_values_count_over_all_venues_and_ties_go_to_the_smaller(spark, tm
     build = FeatureBuild(spark, write_tables(spark, str(tmp_path), ROWS | {"subscriptions": subscriptions, "tickets": []}))
     row, = build.profile.collect()
     assert (row.purchase_count, row.package, row.section, row.lat_sub, row.long_sub) == (10, "Trio A", "Balcony", 33.0, -122.5)
+
+
+def test_only_towns_with_a_venue_are_joined_to_purchases(spark, folder, tmp_path):
+    elsewhere = [(10000 + i, "STANDARD", f"TOWN {i}", "NY", 1.0, 2.0, False, 1.0, 2.0, 3.0) for i in range(20)]
+    build = FeatureBuild(spark, write_tables(spark, str(tmp_path), ROWS | {"zipcodes": ROWS["zipcodes"] + elsewhere}))
+    assert {r.city for r in build.venue_towns.collect()} == {"Berkeley", "Orange"}
+    assert build.profile.count() == FeatureBuild(spark, folder).profile.count()
